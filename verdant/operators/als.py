@@ -1,0 +1,186 @@
+"""Explicit-feedback matrix factorisation with ``pyspark.ml`` ALS.
+
+ALS regularises each user's and item's factors by ``lambda`` times its number
+of ratings, and fits no bias terms; a predicted rating is the raw dot product
+of the two factor vectors, not clipped to the rating range.
+
+Scoring joins pairs with the two factor tables and takes the dot product in
+double precision with one column expression per factor (codegen-friendly).
+The item-factor side is broadcast only after its row count is checked; above
+the bound it stays a shuffle join, which AQE splits when one item (a hot item
+can hold a tenth of all ratings) skews a partition.
+"""
+
+from __future__ import annotations
+
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdant.operators.metrics import rmse_summary
+
+SEED = 42
+# Largest factor table broadcast to every task: a row is an id and ``rank``
+# floats, so a million rows of rank 20 stay under about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fit_als(
+    ratings: DataFrame,
+    rank: int = 5,
+    max_iter: int = 10,
+    reg: float = 0.1,
+    seed: int = SEED,
+    blocks: int | None = None,
+) -> tuple[ALSModel, int]:
+    """Fit ALS on ``user_id, item_id, rating``; return the model and fit time in ms."""
+    als = ALS(
+        rank=rank,
+        maxIter=max_iter,
+        regParam=reg,
+        seed=seed,
+        userCol="user_id",
+        itemCol="item_id",
+        ratingCol="rating",
+        implicitPrefs=False,
+        nonnegative=False,
+        coldStartStrategy="drop",
+        checkpointInterval=5,
+    )
+    if blocks:
+        als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    start = time.perf_counter()
+    model = als.fit(ratings.select("user_id", "item_id", "rating"))
+    return model, int(round((time.perf_counter() - start) * 1000))
+
+
+def factor_table(model: ALSModel) -> DataFrame:
+    """``kind, id, features`` rows: one per user ('user') and item ('item')."""
+    users = model.userFactors.select(F.lit("user").alias("kind"), "id", "features")
+    items = model.itemFactors.select(F.lit("item").alias("kind"), "id", "features")
+    return users.unionByName(items)
+
+
+def dot(a: Column, b: Column, rank: int) -> Column:
+    """Double-precision dot product of two ``array<float>`` columns of length ``rank``."""
+    total = a[0].cast("double") * b[0].cast("double")
+    for j in range(1, rank):
+        total = total + a[j].cast("double") * b[j].cast("double")
+    return total
+
+
+def dot_literal(a: Column, vector: list[float]) -> Column:
+    """Dot product of an ``array<float>`` column with a fixed vector."""
+    total = a[0].cast("double") * F.lit(float(vector[0]))
+    for j in range(1, len(vector)):
+        total = total + a[j].cast("double") * F.lit(float(vector[j]))
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows (counted first)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def score_pairs(model: ALSModel, pairs: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``prediction`` to (user_id, item_id) pairs.
+
+    ``how="inner"`` drops pairs whose user or item the model does not know;
+    ``how="left"`` keeps them with a NULL prediction.
+    """
+    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
+    items = broadcast_if_small(
+        model.itemFactors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
+    )
+    joined = pairs.join(items, "item_id", how).join(users, "user_id", how)
+    prediction = F.when(F.col("_uf").isNotNull() & F.col("_if").isNotNull(), dot(F.col("_uf"), F.col("_if"), model.rank))
+    return joined.withColumn("prediction", prediction).drop("_uf", "_if")
+
+
+def evaluate(model: ALSModel, rows: DataFrame) -> DataFrame:
+    """``rmse, rmse_all_rows, n_scored, n_total`` of the model on rated pairs."""
+    return rmse_summary(score_pairs(model, rows.select("user_id", "item_id", "rating"), how="left"))
+
+
+def fit_and_evaluate(train: DataFrame, valid: DataFrame, rank: int, max_iter: int, reg: float, seed: int = SEED):
+    model, ms = fit_als(train, rank, max_iter, reg, seed)
+    summary = evaluate(model, valid).first().asDict()
+    return model, ms, summary
+
+
+def tune(
+    train: DataFrame,
+    valid: DataFrame,
+    settings: list[tuple[int, int, float]],
+    seed: int = SEED,
+    parallelism: int = 3,
+) -> list[tuple[ALSModel, int, dict]]:
+    """Fit and evaluate every ``(rank, iterations, lambda)`` setting, a few at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(fit_and_evaluate, train, valid, r, i, lam, seed) for r, i, lam in settings]
+        return [f.result() for f in futures]
+
+
+# ----------------------------------------------------------------- top-k
+
+
+def top_items_for_vector(model: ALSModel, user_vector: list[float], k: int) -> DataFrame:
+    """``rank, item_id, score``: the ``k`` best items for one user factor vector.
+
+    One scan of the item factors with the user's vector as literals and a
+    distributed top-k (``TakeOrderedAndProject``); ties go to the lower id.
+    """
+    scored = model.itemFactors.select(
+        F.col("id").alias("item_id"), dot_literal(F.col("features"), user_vector).alias("score")
+    )
+    return _ranked(scored, "item_id", k)
+
+
+def top_users_for_vector(model: ALSModel, item_vector: list[float], k: int) -> DataFrame:
+    """``rank, user_id, score``: the ``k`` users scoring one item highest."""
+    scored = model.userFactors.select(
+        F.col("id").alias("user_id"), dot_literal(F.col("features"), item_vector).alias("score")
+    )
+    return _ranked(scored, "user_id", k)
+
+
+def _ranked(scored: DataFrame, id_col: str, k: int) -> DataFrame:
+    top = scored.orderBy(F.desc("score"), F.asc(id_col)).limit(k)
+    # The k rows are ranked after the limit, so the window sees at most k rows.
+    w = Window.orderBy(F.desc("score"), F.asc(id_col))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), id_col, "score")
+
+
+def factor_of(factors: DataFrame, id_value: int) -> list[float] | None:
+    """The factor vector of one id, or None when the model does not know it."""
+    row = factors.filter(F.col("id") == F.lit(int(id_value))).select("features").first()
+    return None if row is None else [float(x) for x in row["features"]]
+
+
+def recommend_all(model: ALSModel, k: int, for_users: bool = True) -> DataFrame:
+    """Top-``k`` lists for every user (or item) from Spark's blocked top-k.
+
+    Output ``user_id, rank, item_id, score`` (or ``item_id, rank, user_id,
+    score``).  Each list is ordered by falling score, ties to the lower id.
+    """
+    if for_users:
+        recs, key, other = model.recommendForAllUsers(k), "user_id", "item_id"
+    else:
+        recs, key, other = model.recommendForAllItems(k), "item_id", "user_id"
+    ordered = F.array_sort(
+        "recommendations",
+        lambda a, b: F.when(a["rating"] > b["rating"], -1)
+        .when(a["rating"] < b["rating"], 1)
+        .when(a[other] < b[other], -1)
+        .when(a[other] > b[other], 1)
+        .otherwise(0),
+    )
+    return recs.select(key, F.posexplode(ordered).alias("pos", "rec")).select(
+        key,
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col(f"rec.{other}").alias(other),
+        F.col("rec.rating").cast("double").alias("score"),
+    )

@@ -484,3 +484,115 @@ def classify_pages_logreg_job(spark: SparkSession, train_path: str, test_path: s
     _linear_predictions(prep, tuning.model, tuning.scaler).write.parquet(f"{output_dir}/predictions")
     return spark.read.parquet(f"{output_dir}/predictions")
 
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names,
+# stating the same results independently; tests compare the queries with them.
+
+
+def _clean_pages_sql(table: str, labelled: bool) -> str:
+    """Valid records of ``table`` with cleaned, typed columns."""
+
+    def strip(c: str) -> str:
+        return f"replace(CAST({c} AS VARCHAR), '\"', '')"
+
+    numeric_ok = " AND ".join(
+        f"({strip(c)} = '?' OR regexp_matches({strip(c)}, '{src.DECIMAL_PATTERN}'))" for c in src.NUMERIC_FIELDS
+    )
+    numeric = ", ".join(
+        f"CASE WHEN {strip(c)} = '?' THEN 0.0 ELSE TRY_CAST({strip(c)} AS DOUBLE) END AS {c}" for c in src.NUMERIC_FIELDS
+    )
+    label = f", CAST({strip('label')} AS DOUBLE) AS label" if labelled else ""
+    label_ok = f" AND {strip('label')} IN ('0', '1')" if labelled else ""
+    return (
+        f"SELECT {strip('url')} AS url, CAST(urlid AS BIGINT) AS urlid, {strip('category')} AS category, "
+        f"{numeric}{label} FROM {table} WHERE {numeric_ok}{label_ok}"
+    )
+
+
+CLEAN_PAGE_TRAIN_SQL = _clean_pages_sql("page_train", True)
+CLEAN_PAGE_TEST_SQL = _clean_pages_sql("page_test", False)
+
+PAGE_RECORD_COUNTS_SQL = f"""
+SELECT 'page_train' AS source, (SELECT CAST(count(*) AS BIGINT) FROM page_train) AS n_rows,
+       CAST(count(*) AS BIGINT) AS n_valid,
+       (SELECT CAST(count(*) AS BIGINT) FROM page_train) - CAST(count(*) AS BIGINT) AS n_invalid,
+       CAST(count(DISTINCT urlid) AS BIGINT) AS n_distinct_urlid
+FROM ({CLEAN_PAGE_TRAIN_SQL})
+UNION ALL
+SELECT 'page_test', (SELECT CAST(count(*) AS BIGINT) FROM page_test), CAST(count(*) AS BIGINT),
+       (SELECT CAST(count(*) AS BIGINT) FROM page_test) - CAST(count(*) AS BIGINT),
+       CAST(count(DISTINCT urlid) AS BIGINT)
+FROM ({CLEAN_PAGE_TEST_SQL})
+"""
+
+CATEGORY_INDEX_SQL = f"""
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS category_index
+FROM (SELECT DISTINCT category FROM ({CLEAN_PAGE_TRAIN_SQL}))
+"""
+
+_CATEGORIES_SQL = f"SELECT list(category ORDER BY category) AS cats FROM (SELECT DISTINCT category FROM ({CLEAN_PAGE_TRAIN_SQL}))"
+_NUMERIC_LIST_SQL = "[" + ", ".join(f"v.{c}" for c in src.NUMERIC_FIELDS) + "]"
+
+LABELLED_VECTORS_SQL = f"""
+SELECT v.urlid, v.url, v.label,
+       list_concat(list_transform(d.cats, lambda c: CASE WHEN c = v.category THEN 1.0 ELSE 0.0 END), {_NUMERIC_LIST_SQL}) AS features
+FROM ({CLEAN_PAGE_TRAIN_SQL}) v, ({_CATEGORIES_SQL}) d
+"""
+
+SCORING_VECTORS_SQL = f"""
+SELECT v.urlid, v.url,
+       list_concat(list_transform(d.cats, lambda c: CASE WHEN c = v.category THEN 1.0 ELSE 0.0 END), {_NUMERIC_LIST_SQL}) AS features
+FROM ({CLEAN_PAGE_TEST_SQL}) v, ({_CATEGORIES_SQL}) d
+"""
+
+UNSEEN_CATEGORIES_SQL = f"""
+SELECT category, CAST(count(*) AS BIGINT) AS n_rows FROM ({CLEAN_PAGE_TEST_SQL})
+WHERE category NOT IN (SELECT category FROM ({CLEAN_PAGE_TRAIN_SQL}))
+GROUP BY category
+"""
+
+URL_SPLIT_SQL = f"""
+SELECT urlid, url,
+       CASE WHEN b < 8 THEN 'train' WHEN b = 8 THEN 'validation' ELSE 'test' END AS split
+FROM (SELECT urlid, url, ('0x' || substr(md5('{SEED}:' || url), 1, 8))::BIGINT % 10 AS b FROM ({CLEAN_PAGE_TRAIN_SQL}))
+"""
+
+SLOT_STATS_SQL = f"""
+WITH s AS (
+  SELECT CAST(generate_subscripts(features, 1) - 1 AS INTEGER) AS slot, unnest(features) AS x
+  FROM ({LABELLED_VECTORS_SQL})
+)
+SELECT slot, avg(x) AS mean, stddev_samp(x) AS std, CAST(count(*) AS BIGINT) AS n FROM s GROUP BY slot
+"""
+
+FIRST_PAGES_TO_SCORE_SQL = f"""
+SELECT urlid, url, category FROM ({CLEAN_PAGE_TEST_SQL}) ORDER BY urlid LIMIT 20
+"""
+
+NEWS_FLAG_AUC_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg,
+         count(*) FILTER (WHERE label = 1 AND news_flag = 1.0) AS tp,
+         count(*) FILTER (WHERE label = 0 AND news_flag <> 1.0) AS tn
+  FROM ({CLEAN_PAGE_TRAIN_SQL})
+)
+SELECT CASE WHEN n_pos > 0 AND n_neg > 0 THEN (tp / n_pos + tn / n_neg) / 2 END AS auc,
+       CASE WHEN n_pos > 0 THEN tp / n_pos END AS tpr,
+       CASE WHEN n_neg > 0 THEN tn / n_neg END AS tnr,
+       CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg
+FROM c
+"""
+
+LINK_RATIO_AUC_SQL = f"""
+WITH g AS (
+  SELECT link_word_ratio AS s, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
+  FROM ({CLEAN_PAGE_TRAIN_SQL}) GROUP BY 1
+), c AS (
+  SELECT p, n, coalesce(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g
+)
+SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc,
+       CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg
+FROM c
+"""

@@ -48,3 +48,40 @@ def batch_word_count_job(spark: SparkSession, input_dir: str, output_dir: str, o
     counts = words.word_count(read_text_folder(spark, input_dir))
     write_text_lines(words.word_count_lines(counts), output_dir, overwrite=overwrite)
     return counts
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names,
+# stating the same results independently; tests compare the queries with them.
+
+# Tokens of a line: '' gives one empty token, only spaces give none, else cut
+# at single spaces after dropping trailing spaces.
+LINE_TOKENS_SQL = (
+    "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ' '), ' ') END"
+)
+
+TOKENS_WITH_POSITIONS_SQL = f"""
+WITH t AS (SELECT line_id, {LINE_TOKENS_SQL} AS toks FROM text_lines)
+SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position, unnest(toks) AS token FROM t
+"""
+
+WORD_TOTALS_SQL = f"""
+WITH t AS (SELECT unnest({LINE_TOKENS_SQL}) AS word FROM text_lines)
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM t GROUP BY word
+"""
+
+WORD_TOTAL_LINES_SQL = f"""
+SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS line FROM ({WORD_TOTALS_SQL})
+"""
+
+CORPUS_PROFILE_SQL = f"""
+WITH l AS (SELECT file_name, {LINE_TOKENS_SQL} AS toks FROM text_lines)
+SELECT CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(DISTINCT file_name) AS BIGINT) AS n_files,
+       CAST(sum(len(toks)) AS BIGINT) AS n_tokens,
+       (SELECT CAST(count(DISTINCT w) AS BIGINT) FROM (SELECT unnest(toks) AS w FROM l)) AS n_words,
+       CAST(sum(len(list_filter(toks, lambda x: x = ''))) AS BIGINT) AS n_empty_tokens,
+       CAST(count(*) FILTER (WHERE len(toks) = 0) AS BIGINT) AS n_blank_lines
+FROM l
+"""
