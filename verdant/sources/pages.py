@@ -54,7 +54,7 @@ def cleaned_columns(labelled: bool) -> list[str]:
     return ["url", "urlid", "category"] + NUMERIC_FIELDS + ([LABEL] if labelled else [])
 
 
-def read_page_files(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+def read_page_files(spark: SparkSession, path: str | list[str], labelled: bool) -> DataFrame:
     """Read tab-separated page files with an explicit all-string schema.
 
     One header line is dropped per file.  Quotes are not interpreted, so the
