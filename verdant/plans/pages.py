@@ -114,6 +114,16 @@ def page_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected page records of both inputs: identifying raw fields and the reason."""
+
+    def rejected(name: str, labelled: bool) -> DataFrame:
+        q = src.split_records(src.classify_records(read_table(spark, tables_dir, name), labelled), labelled).quarantine
+        return q.select(F.lit(name).alias("source"), "urlid", "url", "category", "reason")
+
+    return rejected("page_train", True).unionByName(rejected("page_test", False))
+
+
 def page_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 0-based index of each labelled category, in code-point order."""
     pages = _pages(spark, tables_dir, "page_train", True)

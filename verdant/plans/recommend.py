@@ -53,6 +53,11 @@ def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.load_ratings(read_table(spark, tables_dir, "ratings"), out).valid
 
 
+def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rating rows as delivered, with the reason."""
+    return src.load_ratings(read_table(spark, tables_dir, "ratings")).quarantine
+
+
 def load_item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One title per item id; writes clean and quarantine tables."""
     out = run_dir(spark, "load_item_catalog")
