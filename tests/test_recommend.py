@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.operators import als
+from verdant.operators import factorization as als
 from verdant.operators.metrics import rmse_summary
 from verdant.plans import recommend
 from verdant.sources import ratings as src
@@ -24,10 +24,11 @@ def planted(spark):
     return recommend.with_split(df).cache()
 
 
-def test_als_beats_global_mean_on_planted_data(planted):
+@pytest.mark.parametrize("solver", ["dataframe", "blocked"])
+def test_als_beats_global_mean_on_planted_data(planted, solver):
     train = planted.filter(F.col("split") == "train")
     test = planted.filter(F.col("split") != "train")
-    model, _ = als.fit_als(train, rank=5, max_iter=10, reg=0.1)
+    model = als.fit(train, rank=5, iterations=10, reg=0.1, solver=solver)
     got = als.evaluate(model, test).first()
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = rmse_summary(test.withColumn("prediction", F.lit(mean))).first()["rmse"]
@@ -40,7 +41,7 @@ def _factors(df):
 
 
 def test_top_k_matches_brute_force(spark, planted):
-    model, _ = als.fit_als(planted, rank=5, max_iter=10, reg=0.1)
+    model = als.fit(planted, rank=5, iterations=10, reg=0.1)
     users, items = _factors(model.userFactors), _factors(model.itemFactors)
     catalog = spark.createDataFrame([(i, f"t{i}") for i in items], "item_id int, title string")
     for u in [1, 17, 80]:
@@ -52,17 +53,73 @@ def test_top_k_matches_brute_force(spark, planted):
     brute_users = sorted(users, key=lambda u: (-float(users[u] @ items[3]), u))[:10]
     assert [r["user_id"] for r in recommend.recommend_users(model, catalog, 3, 10).collect()] == brute_users
     assert recommend.recommend_items(model, catalog, 10_000, 10).count() == 0
-    every = als.recommend_all(model, 10, for_users=True).collect()
+    every = als.recommend_items_for_all(model, 10).collect()
     by_user = {}
     for r in every:
-        by_user.setdefault(r["user_id"], []).append((r["rank"], r["item_id"], r["score"]))
+        by_user.setdefault(r["user_id"], []).append((r["rank"], r["item_id"]))
+    assert set(by_user) == set(users)
     for u, recs in by_user.items():
-        recs.sort()
-        scores = [s for _, _, s in recs]
-        assert scores == sorted(scores, reverse=True)
-        kth = scores[-1]
-        others = [float(users[u] @ items[i]) for i in items if i not in {i for _, i, _ in recs}]
-        assert max(others) <= kth + 1e-5
+        brute = sorted(items, key=lambda i: (-float(users[u] @ items[i]), i))[:10]
+        assert [i for _, i in sorted(recs)] == brute
+    per_item = als.recommend_users_for_all(model, 10).collect()
+    by_item = {}
+    for r in per_item:
+        by_item.setdefault(r["item_id"], []).append((r["rank"], r["user_id"]))
+    assert set(by_item) == set(items)
+    for i, recs in by_item.items():
+        brute = sorted(users, key=lambda u: (-float(users[u] @ items[i]), u))[:10]
+        assert [u for _, u in sorted(recs)] == brute
+
+
+def test_dataframe_solver_matches_blocked_fit_quality(planted):
+    train = planted.filter(F.col("split") == "train")
+    valid = planted.filter(F.col("split") != "train")
+    ours = als.evaluate(als.fit(train, 4, 10, 0.05, solver="dataframe"), valid).first()["rmse"]
+    spark_als = als.evaluate(als.fit(train, 4, 10, 0.05, solver="blocked"), valid).first()["rmse"]
+    assert ours == pytest.approx(spark_als, rel=0.1)
+
+
+def test_solver_choice_follows_hottest_key(spark):
+    rows = [(u, 7, 4.0) for u in range(1, 200)] + [(1, i, 3.0) for i in range(8, 20)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    assert als.hottest_key_rows(df) == 199
+    assert als.choose_solver(df, hot_key_rows=100) == "dataframe"
+    assert als.choose_solver(df, hot_key_rows=1000) == "blocked"
+
+
+def test_grid_evaluation_matches_single_model(planted):
+    train = planted.filter(F.col("split") == "train")
+    valid = planted.filter(F.col("split") != "train")
+    run = als.fit_grid(train, [als.Setting(3, 0.1), als.Setting(2, 0.05)], [3])
+    grid_scores = als.evaluate_grid(run, 3, valid)
+    for t in (0, 1):
+        single = als.evaluate(run.model(t, 3), valid).first()
+        assert grid_scores[t]["rmse"] == pytest.approx(single["rmse"], rel=1e-5)
+        assert grid_scores[t]["n_scored"] == single["n_scored"]
+
+
+def test_top_k_ties_go_to_lower_id(spark):
+    # Items 5 and 2 share one factor vector, so they tie for every user.
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
+    items = spark.createDataFrame(
+        [(5, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [0.5, 0.5]), (4, [2.0, -5.0])], "id int, features array<float>"
+    )
+    model = als.FactorModel(2, users, items)
+    got = sorted((r["user_id"], r["rank"], r["item_id"]) for r in als.recommend_items_for_all(model, 2).collect())
+    assert got == [(1, 1, 4), (1, 2, 2), (2, 1, 2), (2, 2, 5)]
+    got = sorted((r["item_id"], r["rank"], r["user_id"]) for r in als.recommend_users_for_all(model, 1).collect())
+    assert got == [(2, 1, 1), (3, 1, 1), (4, 1, 1), (5, 1, 1)]
+
+
+def test_grid_snapshots_equal_separate_runs(planted):
+    train = planted.filter(F.col("split") == "train")
+    run = als.fit_grid(train, [als.Setting(3, 0.1), als.Setting(2, 0.05)], [2, 4])
+    alone = als.fit(train, rank=2, iterations=2, reg=0.05, solver="dataframe")
+    a = {r["id"]: r["features"] for r in run.model(1, 2).itemFactors.collect()}
+    b = {r["id"]: r["features"] for r in alone.itemFactors.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k], abs=1e-5)
 
 
 def test_rmse_fixture(spark):

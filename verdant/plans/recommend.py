@@ -8,12 +8,14 @@ lines, pipe-separated catalogue lines) and write every table they produce.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.splits import TEST, TRAIN, VALIDATION, split_name
-from verdant.operators import als
+from verdant.operators import factorization as als
 from verdant.operators.trials import best_trial, grid
 from verdant.operators.words import approx_distinct
 from verdant.session import cut_lineage, run_dir
@@ -168,16 +170,23 @@ def _split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(with_split(_ratings(spark, tables_dir)))
 
 
+def _fit(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = LAMBDA, solver: str = "auto"):
+    """Fit one model; return it with its wall time in milliseconds."""
+    start = time.perf_counter()
+    model = als.fit(ratings, rank, iterations, reg, SEED, solver)
+    return model, int(round((time.perf_counter() - start) * 1000))
+
+
 def als_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-5 user and item factors of all cleaned ratings."""
-    model, _ = als.fit_als(cut_lineage(_ratings(spark, tables_dir)), RANK, ITERATIONS, LAMBDA, SEED)
+    model, _ = _fit(_ratings(spark, tables_dir))
     return als.factor_table(model)
 
 
 def als_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation ratings with predictions of a model fitted on train; unknown ids drop out."""
     rated = _split_ratings(spark, tables_dir)
-    model, _ = als.fit_als(rated.filter(F.col("split") == TRAIN), RANK, ITERATIONS, LAMBDA, SEED)
+    model, _ = _fit(rated.filter(F.col("split") == TRAIN))
     valid = rated.filter(F.col("split") == VALIDATION).select("user_id", "item_id", "rating")
     return als.score_pairs(model, valid, how="inner")
 
@@ -187,7 +196,7 @@ def als_evaluate(
 ) -> DataFrame:
     """One timed fit on train and its validation RMSE with coverage."""
     rated = _split_ratings(spark, tables_dir)
-    model, ms = als.fit_als(rated.filter(F.col("split") == TRAIN), rank, iterations, reg, SEED)
+    model, ms = _fit(rated.filter(F.col("split") == TRAIN), rank, iterations, reg)
     summary = als.evaluate(model, rated.filter(F.col("split") == VALIDATION))
     return summary.select(
         F.lit(rank).alias("rank"),
@@ -207,27 +216,52 @@ ALS_TRIAL_SCHEMA = (
 )
 
 
-def tune_als(rated: DataFrame, ranks=TUNE_RANKS, iterations=TUNE_ITERATIONS, lambdas=TUNE_LAMBDAS, seed: int = SEED):
-    """Grid search on train, scored on validation; the best is refitted on train only.
-
-    Returns ``(trials, best_trial_dict, refit_model)``.
+def tune_als(
+    rated: DataFrame,
+    ranks=TUNE_RANKS,
+    iterations=TUNE_ITERATIONS,
+    lambdas=TUNE_LAMBDAS,
+    seed: int = SEED,
+    solver: str = "auto",
+    parallelism: int = 3,
+):
+    """Grid search on train, scored by validation RMSE; returns ``(trials, best, model)``.
+
+    With the DataFrame solver all (rank, lambda) settings advance together and
+    the 10- and 15-iteration trials are snapshots of the 20-iteration run;
+    with the blocked solver each trial is its own fit, a few at a time.
+    Fitting is deterministic for a seed, so refitting the winner on the train
+    split reproduces that trial's own run: its factors are kept as the refit
+    model.
     """
     train = rated.filter(F.col("split") == TRAIN)
     valid = rated.filter(F.col("split") == VALIDATION)
+    if solver == "auto":
+        solver = als.choose_solver(train)
     settings = grid(ranks, iterations, lambdas)
-    results = als.tune(train, valid, settings, seed)
+    if solver == "dataframe":
+        pairs = [als.Setting(r, float(lam)) for r, lam in grid(ranks, lambdas)]
+        run = als.fit_grid(train, pairs, list(iterations), seed)
+        scores = {t: als.evaluate_grid(run, t, valid) for t in iterations}
+        results = []
+        for r, it, lam in settings:
+            s = pairs.index(als.Setting(r, float(lam)))
+            results.append((run.model(s, it), run.elapsed_ms[it], scores[it][s]))
+    else:
+        def one(setting):
+            r, it, lam = setting
+            model, ms = _fit(train, r, it, lam, solver="blocked")
+            return model, ms, als.evaluate(model, valid).first().asDict()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(one, settings))
     trials = []
-    for k, ((r, it, lam), (_, ms, s)) in enumerate(zip(settings, results)):
-        trials.append(
-            {"trial": k, "rank": r, "iterations": it, "lambda": float(lam), "rmse": s["rmse"],
-             "rmse_all_rows": s["rmse_all_rows"], "n_scored": s["n_scored"], "n_total": s["n_total"], "train_ms": ms}
-        )
+    for k, ((r, it, lam), (_, ms, summary)) in enumerate(zip(settings, results)):
+        trials.append({"trial": k, "rank": r, "iterations": it, "lambda": float(lam), "train_ms": ms, **summary})
     winner = best_trial([t["rmse"] for t in trials], higher_is_better=False, ties_to_later=False)
     for t in trials:
         t["is_best"] = t["trial"] == winner
-    best = trials[winner]
-    model, _ = als.fit_als(train, best["rank"], best["iterations"], best["lambda"], seed)
-    return trials, best, model
+    return trials, trials[winner], results[winner][0]
 
 
 def als_trial_table(spark: SparkSession, trials: list[dict]) -> DataFrame:
@@ -276,7 +310,7 @@ def recommend_items(model, catalog: DataFrame, user_id: int = USER, k: int = TOP
     if vector is None:
         spark = catalog.sparkSession
         return spark.createDataFrame([], "rank int, item_id int, title string, score double")
-    top = als.top_items_for_vector(model, vector, k)
+    top = als.top_for_vector(model.itemFactors, vector, "item_id", k)
     return _with_titles(top, catalog).select("rank", "item_id", "title", "score").orderBy("rank")
 
 
@@ -286,24 +320,23 @@ def recommend_users(model, catalog: DataFrame, item_id: int = ITEM, k: int = TOP
     if vector is None:
         spark = catalog.sparkSession
         return spark.createDataFrame([], "rank int, user_id int, title string, score double")
-    top = als.top_users_for_vector(model, vector, k).withColumn("item_id", F.lit(int(item_id)))
+    top = als.top_for_vector(model.userFactors, vector, "user_id", k).withColumn("item_id", F.lit(int(item_id)))
     return _with_titles(top, catalog).select("rank", "user_id", "title", "score").orderBy("rank")
 
 
 def _serving_model(spark: SparkSession, tables_dir: str):
-    model, _ = als.fit_als(cut_lineage(_ratings(spark, tables_dir)), RANK, ITERATIONS, LAMBDA, SEED)
-    return model
+    return _fit(_ratings(spark, tables_dir))[0]
 
 
 def recommend_items_all_users(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top-k items with titles for every user of the serving model."""
-    recs = als.recommend_all(_serving_model(spark, tables_dir), k, for_users=True)
+    recs = als.recommend_items_for_all(_serving_model(spark, tables_dir), k)
     return _with_titles(recs, _catalog(spark, tables_dir)).select("user_id", "rank", "item_id", "title", "score")
 
 
 def recommend_users_all_items(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top-k users for every item of the serving model, with the item's title."""
-    recs = als.recommend_all(_serving_model(spark, tables_dir), k, for_users=False)
+    recs = als.recommend_users_for_all(_serving_model(spark, tables_dir), k)
     return _with_titles(recs, _catalog(spark, tables_dir)).select("item_id", "rank", "user_id", "title", "score")
 
 
@@ -327,7 +360,7 @@ def recommend_for_user_job(
     and ``recommendations`` under ``output_dir``; returns the recommendations.
     """
     ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
-    model, _ = als.fit_als(ratings, RANK, ITERATIONS, LAMBDA, SEED)
+    model, _ = _fit(ratings)
     recommend_items(model, catalog, user_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
@@ -337,7 +370,7 @@ def recommend_for_item_job(
 ) -> DataFrame:
     """Fit the serving model from the files and write the item's top-k users."""
     ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
-    model, _ = als.fit_als(ratings, RANK, ITERATIONS, LAMBDA, SEED)
+    model, _ = _fit(ratings)
     recommend_users(model, catalog, item_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
