@@ -85,3 +85,27 @@ def test_batch_job_writes_lines_and_refuses_existing_folder(spark, scratch):
 def test_counts_sum_to_token_rows(spark, sf001):
     total = word_queries.word_count(spark, sf001).agg(F.sum("count")).first()[0]
     assert total == word_queries.tokenize_lines(spark, sf001).count()
+
+
+def _java_split(line: str) -> list[str]:
+    """Java's String.split(" ") on one line, written out by hand."""
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts if parts or line == "" else []
+
+
+def test_tokens_match_java_split_on_generated_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=st.sampled_from([" ", "a", "B", "\t", ",", "é", "東"]), max_size=12))
+    def collect(line):
+        lines.append(line)
+
+    collect()
+    got = _tokens(spark, lines)
+    assert got == [[""] if line == "" else _java_split(line) for line in lines]
