@@ -371,7 +371,7 @@ def tune_trees(
     depths=TREE_DEPTHS,
     bins=TREE_BINS,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
     refit: bool = True,
 ) -> TreeTuning:
     """Fit every grid setting on train, score on validation, refit the best."""

@@ -179,7 +179,7 @@ def _fit(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg
 
 def als_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-5 user and item factors of all cleaned ratings."""
-    model, _ = _fit(_ratings(spark, tables_dir))
+    model, _ = _fit(cut_lineage(_ratings(spark, tables_dir)))
     return als.factor_table(model)
 
 
@@ -325,7 +325,7 @@ def recommend_users(model, catalog: DataFrame, item_id: int = ITEM, k: int = TOP
 
 
 def _serving_model(spark: SparkSession, tables_dir: str):
-    return _fit(_ratings(spark, tables_dir))[0]
+    return _fit(cut_lineage(_ratings(spark, tables_dir)))[0]
 
 
 def recommend_items_all_users(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -360,7 +360,7 @@ def recommend_for_user_job(
     and ``recommendations`` under ``output_dir``; returns the recommendations.
     """
     ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
-    model, _ = _fit(ratings)
+    model, _ = _fit(cut_lineage(ratings))
     recommend_items(model, catalog, user_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
@@ -370,7 +370,7 @@ def recommend_for_item_job(
 ) -> DataFrame:
     """Fit the serving model from the files and write the item's top-k users."""
     ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
-    model, _ = _fit(ratings)
+    model, _ = _fit(cut_lineage(ratings))
     recommend_users(model, catalog, item_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
