@@ -184,3 +184,23 @@ def test_profile_approx_within_three_percent(spark, sf001):
     assert abs(approx["n_users_approx"] - exact["n_users"]) <= 0.03 * exact["n_users"]
     assert abs(approx["n_items_approx"] - exact["n_items"]) <= 0.03 * exact["n_items"]
     assert approx["n_ratings"] == exact["n_ratings"]
+
+
+def test_salted_layout_gives_the_same_factors(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Made-up ratings where item 1 is hot: every user rates it.
+    rows = [(u, 1, float(rng.integers(1, 6))) for u in range(1, 120)]
+    rows += [(u, i, float(rng.integers(1, 6))) for u in range(1, 120) for i in range(2, 30) if rng.random() < 0.3]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    plain = als.fit_grid(df, [als.Setting(3, 0.1)], [4], hot_key_rows=10_000).model(0, 4)
+    salted = als.fit_grid(df, [als.Setting(3, 0.1)], [4], hot_key_rows=20).model(0, 4)
+    lay = als.layout(df, "item_id", "user_id", 4, 20)
+    assert lay.salted
+    lay.unpersist()
+    a = {r["id"]: r["features"] for r in plain.itemFactors.collect()}
+    b = {r["id"]: r["features"] for r in salted.itemFactors.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k], abs=1e-4)
