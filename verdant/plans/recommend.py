@@ -222,16 +222,15 @@ def tune_als(
     iterations=TUNE_ITERATIONS,
     lambdas=TUNE_LAMBDAS,
     seed: int = SEED,
-    solver: str = "dataframe",
+    solver: str = "auto",
     parallelism: int = 3,
 ):
     """Grid search on train, scored by validation RMSE; returns ``(trials, best, model)``.
 
-    With the DataFrame solver (the default: a grid shares its passes, so it is
-    as fast as separate blocked fits and stays balanced under hot ids) all
-    (rank, lambda) settings advance together and the 10- and 15-iteration
-    trials are snapshots of the 20-iteration run; with the blocked solver
-    each trial is its own fit, a few at a time.
+    The solver follows :func:`choose_solver` unless given.  With the DataFrame
+    solver all (rank, lambda) settings advance together and the 10- and
+    15-iteration trials are snapshots of the 20-iteration run; with the
+    blocked solver each trial is its own fit, a few at a time.
     Fitting is deterministic for a seed, so refitting the winner on the train
     split reproduces that trial's own run: its factors are kept as the refit
     model.
