@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what the SQL states."""
+"""Each query with an equivalent SQL statement returns exactly what the SQL states."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_equivalent_sql(spark, folder, name):
     query, sql = CASES[name]
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

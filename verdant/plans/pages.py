@@ -496,7 +496,7 @@ def classify_pages_logreg_job(spark: SparkSession, train_path: str, test_path: s
 
 
 
-# --------------------------------------------------------- reference SQL
+# -------------------------------------------------------- equivalent SQL
 # DuckDB statements over the tables registered as views under their names,
 # stating the same results independently; tests compare the queries with them.
 

@@ -389,7 +389,7 @@ def als_tune_and_test_job(spark: SparkSession, ratings_path: str, catalog_path:
     return spark.read.parquet(f"{output_dir}/result")
 
 
-# --------------------------------------------------------- reference SQL
+# -------------------------------------------------------- equivalent SQL
 # DuckDB statements over the tables registered as views under their names,
 # stating the same results independently; tests compare the queries with them.
 

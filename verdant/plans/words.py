@@ -50,7 +50,7 @@ def batch_word_count_job(spark: SparkSession, input_dir: str, output_dir: str, o
     return counts
 
 
-# --------------------------------------------------------- reference SQL
+# -------------------------------------------------------- equivalent SQL
 # DuckDB statements over the tables registered as views under their names,
 # stating the same results independently; tests compare the queries with them.
 
