@@ -109,3 +109,13 @@ def test_tokens_match_java_split_on_generated_lines(spark):
     collect()
     got = _tokens(spark, lines)
     assert got == [[""] if line == "" else _java_split(line) for line in lines]
+
+
+def test_scale_settings_size_partitions():
+    from verdant.session import scale_settings
+
+    small = scale_settings(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 << 40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (128 << 20))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

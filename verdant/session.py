@@ -54,3 +54,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of input on ``total_cores`` cores.
+
+    Input splits and shuffle partitions aim at ``partition_bytes`` each (so a
+    task's data fits comfortably in executor memory), with at least two tasks
+    per core; adaptive execution coalesces small partitions and splits skewed
+    ones at run time.  Pass the result to ``SparkSession.builder.config``.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.session.timeZone": "UTC",
+    }
