@@ -204,3 +204,20 @@ def test_salted_layout_gives_the_same_factors(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], abs=1e-4)
+
+
+def test_trained_factors_beat_the_global_mean_on_their_ratings(spark, sf001):
+    factors = recommend.als_train(spark, sf001)
+    ratings = recommend._ratings(spark, sf001)
+    users = factors.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("features").alias("u"))
+    items = factors.filter(F.col("kind") == "item").select(F.col("id").alias("item_id"), F.col("features").alias("i"))
+    assert factors.filter(F.size("features") != 5).count() == 0
+    assert users.count() == ratings.select("user_id").distinct().count()
+    assert items.count() == ratings.select("item_id").distinct().count()
+    scored = ratings.join(users, "user_id").join(items, "item_id").withColumn(
+        "prediction", als.dot(F.col("u"), F.col("i"), 5)
+    )
+    model_rmse = rmse_summary(scored).first()["rmse"]
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    mean_rmse = rmse_summary(ratings.withColumn("prediction", F.lit(mean))).first()["rmse"]
+    assert model_rmse < mean_rmse
