@@ -59,6 +59,12 @@ class Prepared:
 
 
 def prepare(train_pages: DataFrame, test_pages: DataFrame, seed: int = SEED, materialise: bool = True) -> Prepared:
+    """Fit the category dictionary and build split-tagged labelled vectors.
+
+    ``row_key`` identifies each row (repeats included) for mini-batch
+    sampling; the vectors are checkpointed so the key, and every later scan
+    of the tuning loops, stays the same.
+    """
     dictionary = feat.fit_categories(train_pages)
     vectors = feat.with_features(train_pages, dictionary, ["urlid", "url", "label"]).select(
         "*", split_name(F.col("url"), seed).alias("split"), F.monotonically_increasing_id().alias("row_key")
