@@ -119,3 +119,15 @@ def test_scale_settings_size_partitions():
     big = scale_settings(100 << 40, 8000)
     assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (128 << 20))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_word_count(spark, scratch):
+    import os
+
+    from verdant.__main__ import main
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as f:
+        f.write("x y x\n")
+    main(["word-count", f"{scratch}/in", f"{scratch}/out"])
+    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/out").collect()) == ["(x,2)", "(y,1)"]

@@ -1,6 +1,6 @@
 """Command-line entry point for the end-to-end jobs.
 
-    spark-submit --py-files verdant.zip -m verdant <job> [arguments]
+    spark-submit --py-files verdant.zip verdant/__main__.py <job> [arguments]
     python -m verdant <job> [arguments]
 
 Jobs:
