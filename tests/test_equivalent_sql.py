@@ -21,6 +21,7 @@ CASES = {
     "load_page_train": (pages.load_page_train, pages.CLEAN_PAGE_TRAIN_SQL),
     "load_page_test": (pages.load_page_test, pages.CLEAN_PAGE_TEST_SQL),
     "page_record_counts": (pages.page_record_counts, pages.PAGE_RECORD_COUNTS_SQL),
+    "page_quarantine": (pages.page_quarantine, pages.REJECTED_PAGES_SQL),
     "page_category_index": (pages.page_category_index, pages.CATEGORY_INDEX_SQL),
     "page_features": (pages.page_features, pages.LABELLED_VECTORS_SQL),
     "page_test_features": (pages.page_test_features, pages.SCORING_VECTORS_SQL),
@@ -32,6 +33,7 @@ CASES = {
     "score_auc": (pages.score_auc, pages.LINK_RATIO_AUC_SQL),
     "load_ratings": (recommend.load_ratings, recommend.CURRENT_RATINGS_SQL),
     "load_item_catalog": (recommend.load_item_catalog, recommend.CATALOG_TITLES_SQL),
+    "ratings_quarantine": (recommend.ratings_quarantine, recommend.REJECTED_RATINGS_SQL),
     "ratings_profile": (recommend.ratings_profile, recommend.RATINGS_COUNTS_SQL),
     "ratings_split": (recommend.ratings_split, recommend.PAIR_SPLIT_SQL),
     "item_mean_baseline_rmse": (recommend.item_mean_baseline_rmse, recommend.ITEM_MEAN_BASELINE_SQL),

@@ -612,3 +612,27 @@ SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (su
        CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(n) AS BIGINT) AS n_neg
 FROM c
 """
+
+
+def _rejected_pages_sql(table: str, labelled: bool) -> str:
+    """Rejected records of ``table`` with the first failing rule as the reason."""
+
+    def strip(c: str) -> str:
+        return f"replace(CAST({c} AS VARCHAR), '\"', '')"
+
+    checks = [
+        f"WHEN NOT coalesce({strip(c)} = '?' OR regexp_matches({strip(c)}, '{src.DECIMAL_PATTERN}'), false) "
+        f"THEN 'unreadable number in {c}'"
+        for c in src.NUMERIC_FIELDS
+    ]
+    if labelled:
+        checks.append(f"WHEN NOT coalesce({strip('label')} IN ('0', '1'), false) THEN 'label not 0 or 1'")
+    checks.append("WHEN url IS NULL OR category IS NULL THEN 'missing field'")
+    reason = "CASE " + " ".join(checks) + " END"
+    return (
+        f"SELECT '{table}' AS source, CAST(urlid AS VARCHAR) AS urlid, url, category, reason "
+        f"FROM (SELECT *, {reason} AS reason FROM {table}) WHERE reason IS NOT NULL"
+    )
+
+
+REJECTED_PAGES_SQL = _rejected_pages_sql("page_train", True) + " UNION ALL " + _rejected_pages_sql("page_test", False)

@@ -443,3 +443,15 @@ SELECT CASE WHEN count(m) > 0 THEN sqrt(sum((m - rating) ^ 2) / count(m)) END AS
        CASE WHEN count(*) > 0 THEN sqrt(sum(((SELECT g FROM g) - rating) ^ 2) / count(*)) END AS global_mean_rmse
 FROM e
 """
+
+REJECTED_RATINGS_SQL = """
+SELECT * FROM (
+  SELECT user_id, item_id, rating, rated_at,
+         CASE WHEN user_id IS NULL OR user_id NOT BETWEEN 1 AND 2147483647
+                THEN 'user_id missing or outside 1..2147483647'
+              WHEN item_id IS NULL OR item_id NOT BETWEEN 1 AND 2147483647
+                THEN 'item_id missing or outside 1..2147483647'
+              WHEN rating IS NULL THEN 'unreadable rating' END AS reason
+  FROM ratings
+) WHERE reason IS NOT NULL
+"""
