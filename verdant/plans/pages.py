@@ -101,6 +101,11 @@ def load_page_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.load_pages(read_table(spark, tables_dir, "page_test"), False, out).valid
 
 
+def load_page_files_job(spark: SparkSession, path: str, labelled: bool, output_dir: str) -> DataFrame:
+    """Read page records from tab-separated files; write ``clean`` and ``quarantine``; return the clean rows."""
+    return src.load_pages(src.read_page_files(spark, path, labelled), labelled, output_dir).valid
+
+
 def record_counts(raw: DataFrame, labelled: bool, source: str) -> DataFrame:
     classified = src.classify_records(raw, labelled)
     ok = F.col("reason").isNull()

@@ -55,6 +55,16 @@ def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.load_ratings(read_table(spark, tables_dir, "ratings"), out).valid
 
 
+def load_rating_files_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Read tab-separated rating lines; write ``clean`` and ``quarantine``; return the clean ratings."""
+    return src.load_ratings(src.read_rating_files(spark, path), output_dir).valid
+
+
+def load_catalog_files_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Read pipe-separated catalogue lines; write ``clean`` and ``quarantine``; return one title per item."""
+    return src.load_catalog(src.read_catalog_files(spark, path), output_dir).valid
+
+
 def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rating rows as delivered, with the reason."""
     return src.load_ratings(read_table(spark, tables_dir, "ratings")).quarantine
