@@ -405,7 +405,7 @@ def als_tune_and_test_job(spark: SparkSession, ratings_path: str, catalog_path:
 
 CURRENT_RATINGS_SQL = """
 SELECT CAST(user_id AS INTEGER) AS user_id, CAST(item_id AS INTEGER) AS item_id,
-       CAST(rating AS DOUBLE) AS rating, rated_at
+       CAST(rating AS DOUBLE) AS rating, rated_at AT TIME ZONE 'UTC' AS rated_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY user_id, item_id
@@ -441,8 +441,8 @@ FROM (
 
 ITEM_MEAN_BASELINE_SQL = f"""
 WITH r AS ({CURRENT_RATINGS_SQL}),
-train AS (SELECT * FROM r WHERE rated_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
-eval AS (SELECT * FROM r WHERE rated_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+train AS (SELECT * FROM r WHERE rated_at < TIMESTAMP '2026-07-01 00:00:00'),
+eval AS (SELECT * FROM r WHERE rated_at >= TIMESTAMP '2026-07-01 00:00:00'),
 means AS (SELECT item_id, avg(rating) AS m FROM train GROUP BY item_id),
 g AS (SELECT avg(rating) AS g FROM train),
 e AS (SELECT eval.rating, means.m FROM eval LEFT JOIN means USING (item_id))
@@ -456,7 +456,7 @@ FROM e
 
 REJECTED_RATINGS_SQL = """
 SELECT * FROM (
-  SELECT user_id, item_id, rating, rated_at,
+  SELECT user_id, item_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
          CASE WHEN user_id IS NULL OR user_id NOT BETWEEN 1 AND 2147483647
                 THEN 'user_id missing or outside 1..2147483647'
               WHEN item_id IS NULL OR item_id NOT BETWEEN 1 AND 2147483647
