@@ -36,6 +36,7 @@ CASES = {
     "ratings_quarantine": (recommend.ratings_quarantine, recommend.REJECTED_RATINGS_SQL),
     "ratings_profile": (recommend.ratings_profile, recommend.RATINGS_COUNTS_SQL),
     "ratings_split": (recommend.ratings_split, recommend.PAIR_SPLIT_SQL),
+    "item_rating_counts": (recommend.item_rating_counts, recommend.ITEM_RATING_COUNTS_SQL),
     "item_mean_baseline_rmse": (recommend.item_mean_baseline_rmse, recommend.ITEM_MEAN_BASELINE_SQL),
 }
 

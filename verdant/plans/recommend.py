@@ -118,6 +118,20 @@ def ratings_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per item with its title and share of all ratings, to spot hot items.
+
+    Counts aggregate partially per task, so a hot item costs one partial row
+    per task; the total is one scalar computed first.
+    """
+    ratings = cut_lineage(_ratings(spark, tables_dir).select("item_id"))
+    total = ratings.count()
+    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return _with_titles(counts, _catalog(spark, tables_dir)).select(
+        "item_id", "title", "n_ratings", (F.col("n_ratings") / F.lit(float(max(total, 1)))).alias("share")
+    )
+
+
 def ratings_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Train / validation / test per rating, by a seeded hash of the (user, item) pair."""
     return with_split(_ratings(spark, tables_dir), seed).select("user_id", "item_id", "split")
@@ -454,6 +468,14 @@ SELECT CASE WHEN count(m) > 0 THEN sqrt(sum((m - rating) ^ 2) / count(m)) END AS
 FROM e
 """
 
+ITEM_RATING_COUNTS_SQL = f"""
+WITH r AS ({CURRENT_RATINGS_SQL}),
+c AS (SELECT item_id, count(*) AS n FROM r GROUP BY item_id),
+t AS (SELECT count(*) AS total FROM r)
+SELECT c.item_id, cat.title, CAST(c.n AS BIGINT) AS n_ratings, c.n / t.total AS share
+FROM c LEFT JOIN ({CATALOG_TITLES_SQL}) cat ON c.item_id = cat.item_id, t
+"""
+
 REJECTED_RATINGS_SQL = """
 SELECT * FROM (
   SELECT user_id, item_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
