@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -51,9 +52,12 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.001"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.001", "odd"])
 def folder(request, data_dir):
-    return f"{data_dir}/{request.param}"
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
