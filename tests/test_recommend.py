@@ -221,3 +221,13 @@ def test_trained_factors_beat_the_global_mean_on_their_ratings(spark, sf001):
     mean = ratings.agg(F.avg("rating")).first()[0]
     mean_rmse = rmse_summary(ratings.withColumn("prediction", F.lit(mean))).first()["rmse"]
     assert model_rmse < mean_rmse
+
+
+def test_top_k_over_several_item_slices_matches_one_slice(spark, planted):
+    model = als.fit(planted, rank=3, iterations=5, reg=0.1)
+    one = sorted(tuple(r) for r in als.recommend_items_for_all(model, 5).collect())
+    many = sorted(tuple(r) for r in als.recommend_items_for_all(model, 5, max_rows=7).collect())
+    assert [(u, k, i) for u, k, i, _ in one] == [(u, k, i) for u, k, i, _ in many]
+    one_u = sorted(tuple(r) for r in als.recommend_users_for_all(model, 5).collect())
+    many_u = sorted(tuple(r) for r in als.recommend_users_for_all(model, 5, max_rows=7).collect())
+    assert [(i, k, u) for i, k, u, _ in one_u] == [(i, k, u) for i, k, u, _ in many_u]
