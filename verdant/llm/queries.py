@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.bpe import encode_texts
+from verdant.llm.embedding_dedup import near_duplicates
 from verdant.llm.line_dedup import dedup_lines
 from verdant.llm.mixing import mix_sources
+from verdant.llm.ngram_join import similar_texts
 from verdant.llm.quality_rules import judge_quality
+from verdant.llm.secret_scan import find_secrets
 from verdant.llm.token_counts import count_tokens
 from verdant.sources.tables import read_table
 
@@ -50,3 +53,19 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and the verdict of the weighted rules."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_texts(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors within each label."""
+    return near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, by known formats and by random-looking strings."""
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_random")
