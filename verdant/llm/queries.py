@@ -15,6 +15,7 @@ from verdant.llm.mixing import mix_sources
 from verdant.llm.ngram_join import similar_texts
 from verdant.llm.quality_rules import judge_quality
 from verdant.llm.secret_scan import find_secrets
+from verdant.llm.suffix_dedup import drop_repeats
 from verdant.llm.token_counts import count_tokens
 from verdant.sources.tables import read_table
 
@@ -69,3 +70,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, by known formats and by random-looking strings."""
     found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_random")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one holds the same 50-byte strings."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
