@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from verdant.llm.bpe import encode_texts
 from verdant.llm.embedding_dedup import near_duplicates
 from verdant.llm.line_dedup import dedup_lines
+from verdant.llm.lm_scoring import score_texts
 from verdant.llm.mixing import mix_sources
 from verdant.llm.ngram_join import similar_texts
 from verdant.llm.quality_rules import judge_quality
@@ -76,3 +77,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every document because an earlier one holds the same 50-byte strings."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the corpus and under word frequencies."""
+    return score_texts(read_table(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"))
