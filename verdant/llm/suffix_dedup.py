@@ -21,12 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType, LongType, StructField
 
 from verdant.llm.shingles import mix, powers
-from verdant.llm.texts import slices, text_buffer
+from verdant.llm.texts import slices, text_buffer, with_text_columns
 from verdant.session import cut_lineage
 
 GRAM = 16
@@ -34,6 +35,7 @@ SLICE = 1 << 20
 #: Text per shard, of which a small part takes part in the sort.
 SHARD_BYTES = 16 << 20
 MAX_BITS = 30  # 128 MB
+SPAN = 1 << 31  # a span is one number: its start times this, plus its length
 _VALUES = np.random.default_rng(17).integers(1, 2**63, 256, np.uint64)
 
 
@@ -109,10 +111,16 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, l
     return np.sort(at[owner[at] > lowest])
 
 
+def unpacked(values: pd.Series, kind: str) -> np.ndarray:
+    """The joined arrays of a column of compressed ones."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(expand, values)), kind)
+
+
 def sort_shard(group: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans of a shard's runs that also start in a document with a smaller id."""
-    doc, start, count, digit, run = (np.concatenate([np.frombuffer(x, t) for x in group[c]]) for c, t in (("docs", "i8"), ("starts", "i8"), ("counts", "i8"), ("digits", "u8"), ("runs", "u8")))
-    data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
+    kinds = {"docs": "i8", "starts": "i8", "counts": "i8", "digits": "u4", "runs": "u8", "bytes": "u1"}
+    doc, start, count, digit, run, data = (unpacked(group[c], kind) for c, kind in kinds.items())
     place = np.r_[0, np.cumsum(count + length - 1)[:-1]]
     order = np.lexsort((doc, run, digit))
     doc, start, count, digit, run, place = (x[order] for x in (doc, start, count, digit, run, place))
@@ -155,6 +163,7 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         table = np.zeros((shards, 1 << max(0, bits - 3)), np.uint8)
         for shard, marks in seen.value:
             table[shard] = np.frombuffer(marks, np.uint8)
+        squeeze = zstandard.ZstdCompressor(3).compress
         for part in (x for batch in batches for x in slices(batch, limit=SLICE)):
             text, start, count, digit, run = suffix_runs(part.column(1), length)
             shard = (digit % np.uint64(shards)).astype(np.int64)
@@ -169,29 +178,39 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
                 begin = offsets[text[own]] + start[own]
                 long = count[own] + length - 1
                 at = np.repeat(begin - np.cumsum(long) + long, long) + np.arange(long.sum())
-                rows.append((int(shard[own[0]]), *(x.tobytes() for x in (ids[text[own]], start[own], count[own].astype("i8"), digit[own], run[own], data[at]))))
+                rows.append((int(shard[own[0]]), *(squeeze(x.tobytes()) for x in (ids[text[own]], start[own], count[own].astype("i8"), (digit[own] >> np.uint64(32)).astype("u4"), run[own], data[at]))))
             columns = list(zip(*rows, strict=True)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])], names=["shard", "docs", "starts", "counts", "digits", "runs", "bytes"])
 
     dealt = source.mapInArrow(deal, "shard long, docs binary, starts binary, counts binary, digits binary, runs binary, bytes binary")
     spans = dealt.groupBy("shard").applyInPandas(lambda x: sort_shard(x, length), "_id long, start long, end long")
-    by_doc = cut_lineage(spans.groupBy("_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    by_doc = cut_lineage(spans.groupBy("_id").agg(F.collect_list(F.col("start") * SPAN + F.col("end") - F.col("start")).alias("_spans")))
     made = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [c for c in docs.columns if c not in made]
-    joined = docs.select(*others, F.coalesce(text_col, F.lit("")).alias("_text")).join(by_doc, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
-    schema = joined.drop("_text", "_spans").schema
+
+    def pack(texts: pa.Array) -> list[pa.Array]:
+        squeeze = zstandard.ZstdCompressor(3).compress
+        return [pa.array([squeeze(x.encode()) for x in texts.to_pylist()], pa.binary())]
+
+    # whole texts cross the shuffle to meet their spans: compressed, they take half the disk
+    packed = with_text_columns(docs, [StructField("_packed", BinaryType())], pack, text_col, keep=others)
+    joined = packed.join(by_doc, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
+    joined = joined.select(*others, "_packed", "_spans")
+    schema = joined.drop("_packed", "_spans").schema
     for name in made:
         schema = schema.add(name, BinaryType() if name == "kept" else LongType())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for part in (x for batch in batches for x in slices(batch, column=-2)):
-            data, offsets = text_buffer(part.column(part.num_columns - 2))
+            texts = [expand(x) for x in part.column(part.num_columns - 2).to_pylist()]
+            data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
             spans = part.column(part.num_columns - 1)
             row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            flat = spans.flatten()
+            start, long = np.divmod(spans.flatten().to_numpy(), SPAN)
             change = np.zeros(len(data) + 1, np.int64)
-            for name, way in (("start", 1), ("end", -1)):
-                np.add.at(change, offsets[row] + flat.field(name).to_numpy(), way)
+            np.add.at(change, offsets[row] + start, 1)
+            np.add.at(change, offsets[row] + start + long, -1)
             gone = np.cumsum(change[:-1]) > 0
             begins = gone & np.r_[True, ~gone[:-1]][: len(gone)]
             begins[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
