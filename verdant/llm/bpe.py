@@ -33,6 +33,7 @@ class Codec:
     def __init__(self, definition: str) -> None:
         model = json.loads(definition)["model"]
         self.library = tokenizer(definition)
+        self.folds = self.library.normalizer is not None and self.library.normalizer.normalize_str("A") == "a"
         self.suffix = model["end_of_word_suffix"] or ""
         self.vocab: dict[str, int] = model["vocab"]
         self.special = {x.content: i for i, x in self.library.get_added_tokens_decoder().items()}
@@ -74,9 +75,13 @@ class Codec:
 
     def unit(self, text: str) -> bytes:
         """Packed ids of a run of text without white space."""
-        normal = self.library.normalizer.normalize_str(text) if self.library.normalizer else text
+        if text.isascii() and text.isalpha():  # one word, whatever the tokenizer splits on
+            words = [text.lower() if self.folds else text]
+        else:
+            normal = self.library.normalizer.normalize_str(text) if self.library.normalizer else text
+            words = [x for x, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         out = []
-        for symbols, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
+        for symbols in words:
             if (ids := self.words.get(symbols)) is None:
                 ids = np.array(self.word(symbols), "<u4").tobytes()
                 if len(symbols) <= LONGEST_KEPT:
