@@ -31,6 +31,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = np.zeros(256, np.int64)
 CLASSES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, len(ALPHABET) + 1)
 SIZE = len(ALPHABET) + 1
+#: The weight, in pairs, of a model's overall character frequencies.
+BACKED = 20
 
 Span = tuple[int, int, int]
 
@@ -57,19 +59,21 @@ def pair_counts(data: np.ndarray) -> np.ndarray:
 def learn_models(docs: DataFrame, text_col: str) -> np.ndarray:
     """Log-likelihood ratio, random over ordinary, of every character pair.
 
-    All texts are counted.  Pairs inside found values are labelled random, all
-    others ordinary; each task sends one small table.  Random strings use every
-    character about evenly, which the prior of 1 a pair expresses, so a table
-    without any found value still tells them from words.
+    All texts are counted.  Pairs inside found values are labelled random, those
+    of words and identifiers too short to be a candidate ordinary; each task sends one small table.  Random strings may also use
+    every character evenly, so a table without any found value still tells them
+    from words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, secret = np.zeros(SIZE * SIZE, np.int64), np.zeros(SIZE * SIZE, np.int64)
         for part in (x for batch in batches for x in slices(batch)):
-            total += pair_counts(text_buffer(part.column(0))[0])
-            values = [text[a:b] for text in part.column(0).to_pylist() for a, kind, b in pattern_spans(text)]
+            texts = part.column(0).to_pylist()
+            unlabelled = " ".join(run for text in texts for run in LONG_RUN.findall(text))
+            total += pair_counts(text_buffer(part.column(0))[0]) - pair_counts(np.frombuffer(unlabelled.encode(), np.uint8))
+            values = [text[a:b] for text in texts for a, _, b in pattern_spans(text)]
             secret += pair_counts(np.frombuffer(" ".join(x[-64:] for x in values).encode(), np.uint8))
-        kept = np.flatnonzero(total)
+        kept = np.flatnonzero(total + secret)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(total[kept]), pa.array(secret[kept])], names=["pair", "n", "secret"])
 
     rows = docs.select(text_col).dropna().mapInArrow(run, "pair long, n long, secret long").groupBy("pair").agg(F.sum("n"), F.sum("secret")).collect()
@@ -77,12 +81,17 @@ def learn_models(docs: DataFrame, text_col: str) -> np.ndarray:
     for pair, n, own in rows:  # at most SIZE * SIZE rows
         total[pair], secret[pair] = n, own
 
-    def transitions(counts: np.ndarray, prior: float) -> np.ndarray:
-        table = counts.reshape(SIZE, SIZE)[1:, 1:] + prior
-        return np.log(table / table.sum(1, keepdims=True))
+    def transitions(counts: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        """Log probability of each next character, leaning on ``overall`` where a pair is rare."""
+        table = counts.reshape(SIZE, SIZE)[1:, 1:]
+        return np.log((table + BACKED * overall) / (table.sum(1, keepdims=True) + BACKED))
 
+    even = np.full(SIZE - 1, 1 / (SIZE - 1))
+    seen = total.reshape(SIZE, SIZE)[1:, 1:].sum(0) + 1
     ratio = np.zeros((SIZE, SIZE))
-    ratio[1:, 1:] = transitions(secret, 1.0 + secret.sum() / SIZE**2) - transitions(np.maximum(total - secret, 0), 0.5)
+    # found values are mostly hexadecimal; half of the model stays even over all characters
+    random = np.logaddexp(transitions(secret, even), np.log(even)) - np.log(2)
+    ratio[1:, 1:] = random - transitions(total, seen / seen.sum())
     return ratio
 
 
