@@ -231,3 +231,24 @@ def test_top_k_over_several_item_slices_matches_one_slice(spark, planted):
     one_u = sorted(tuple(r) for r in als.recommend_users_for_all(model, 5).collect())
     many_u = sorted(tuple(r) for r in als.recommend_users_for_all(model, 5, max_rows=7).collect())
     assert [(i, k, u) for i, k, u, _ in one_u] == [(i, k, u) for i, k, u, _ in many_u]
+
+
+def test_ratings_are_read_as_delivered_in_any_time_zone(spark, scratch):
+    lines = ["1\t2\t3.5\t2026-03-08 02:30:00", "1\t3\t4\t881250949", "1\t4\t5\t", "1\t5\tx\t2026-11-01 05:30:00.25"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/in")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # both times fall into a change of clocks there
+    try:
+        read = src.read_rating_files(spark, f"{scratch}/in")
+        src.write_rating_files(read, f"{scratch}/out")
+        again = src.read_rating_files(spark, f"{scratch}/out")
+        got, back = ({r.item_id: (r.rating, r.s) for r in x.selectExpr("*", "unix_millis(rated_at) s").collect()} for x in (read, again))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == back == {2: (3.5, 1772937000000), 3: (4.0, 881250949000), 4: (5.0, None), 5: (None, 1793511000250)}
+
+
+def test_counts_of_an_empty_table_are_zero(spark):
+    raw = spark.createDataFrame([], "user_id long, item_id long, rating int, rated_at timestamp")
+    assert recommend.profile(raw).first().n_rows_read == 0
+    assert recommend.item_mean_baseline(raw).first().n_total == 0

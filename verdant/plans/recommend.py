@@ -92,7 +92,7 @@ def profile(raw: DataFrame) -> DataFrame:
     )
     kept = F.col("n_ok") > 0
     return per_pair.agg(
-        F.sum("n_read").cast("bigint").alias("n_rows_read"),
+        F.coalesce(F.sum("n_read"), F.lit(0)).cast("bigint").alias("n_rows_read"),
         F.count_if(kept).cast("bigint").alias("n_ratings"),
         F.count_distinct(F.when(kept, F.col("user_id"))).alias("n_users"),
         F.count_distinct(F.when(kept, F.col("item_id"))).alias("n_items"),
@@ -161,11 +161,11 @@ def item_mean_baseline(ratings: DataFrame, cutoff: dt.datetime = BASELINE_CUTOFF
     totals = per_item.agg(
         F.sum("t_sum").alias("t_sum"),
         F.sum("t_n").alias("t_n"),
-        F.sum("e_n").cast("bigint").alias("n_total"),
+        F.coalesce(F.sum("e_n"), F.lit(0)).cast("bigint").alias("n_total"),
         F.sum("e_sum").alias("e_sum"),
         F.sum("e_sq").alias("e_sq"),
         F.sum(F.when(scored & (F.col("e_n") > 0), sse_item)).alias("sse"),
-        F.sum(F.when(scored, F.col("e_n")).otherwise(0)).cast("bigint").alias("n_scored"),
+        F.coalesce(F.sum(F.when(scored, F.col("e_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("n_scored"),
     )
     g = F.col("t_sum") / F.col("t_n")
     sse_global = F.col("e_sq") - 2 * g * F.col("e_sum") + F.col("n_total") * g * g

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_ID = 2147483647  # ids must fit a 32-bit signed integer for ALS
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: UTC text of a timestamp, whatever the session's time zone.
+UTC_TEXT = "cast(timestampadd(MICROSECOND, unix_micros(rated_at), timestamp_ntz'1970-01-01 00:00:00') AS string)"
 
 
 class RatingsLoad(NamedTuple):
@@ -31,8 +32,8 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated rating lines as ``user_id, item_id, rating, rated_at``.
 
     Values are parsed leniently (unreadable ones become NULL and are then
-    quarantined by :func:`classify_ratings`); the time is UTC text in
-    ``TIME_FORMAT`` or empty.
+    quarantined by :func:`classify_ratings`).  Ratings may be decimal.  The time
+    is UTC text such as ``2026-03-08 02:30:00.5``, epoch seconds or empty.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["user", "item", "rating", "time"]])
     text = (
@@ -45,8 +46,11 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     return text.select(
         F.expr("try_cast(user AS bigint)").alias("user_id"),
         F.expr("try_cast(item AS bigint)").alias("item_id"),
-        F.expr("try_cast(rating AS int)").alias("rating"),
-        F.expr(f"try_to_timestamp(nullif(time, ''), '{TIME_FORMAT}')").alias("rated_at"),
+        F.expr("try_cast(rating AS double)").alias("rating"),
+        F.coalesce(
+            F.when(F.col("time").rlike(r"^\d{5,12}$"), F.timestamp_seconds(F.expr("try_cast(time AS bigint)"))),
+            F.expr("try_cast(concat(time, '+00:00') AS timestamp)"),
+        ).alias("rated_at"),
     )
 
 
@@ -58,7 +62,7 @@ def write_rating_files(ratings: DataFrame, path: str) -> None:
             F.coalesce(F.col("user_id").cast("string"), F.lit("")),
             F.coalesce(F.col("item_id").cast("string"), F.lit("")),
             F.coalesce(F.col("rating").cast("string"), F.lit("")),
-            F.coalesce(F.date_format("rated_at", TIME_FORMAT), F.lit("")),
+            F.coalesce(F.expr(UTC_TEXT), F.lit("")),
         ).alias("value")
     ).write.text(path)
 
