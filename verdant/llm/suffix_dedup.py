@@ -16,7 +16,7 @@ that remain are exactly the repeated strings.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,11 +39,21 @@ SPAN = 1 << 31  # a span is one number: its start times this, plus its length
 _VALUES = np.random.default_rng(17).integers(1, 2**63, 256, np.uint64)
 
 
-def suffix_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring suffixes with one first digit: text index, start, count, digit, hash of the run's text."""
-    data, offsets = text_buffer(texts)
-    if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Mostly ascending numbers as compressed differences, all first bytes first."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return zstandard.ZstdCompressor(3).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_numbers(values: pd.Series) -> np.ndarray:
+    """The joined arrays of a column of packed numbers."""
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(expand(x), np.uint8).reshape(8, -1) for x in values]
+    return np.concatenate([np.cumsum(np.ascontiguousarray(x.T).view(np.int64)) for x in planes])
+
+
+def first_digits(data: np.ndarray, length: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """The first digit of the suffix at each byte, and a function that hashes the text between given bytes."""
     up, down = powers(len(data))
     sums = np.r_[np.uint64(0), np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)]
     least = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
@@ -53,13 +63,21 @@ def suffix_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
         span *= 2
     if width > span:
         least = np.minimum(least[: span - width], least[width - span :])
+    return least, lambda begin, end: mix((sums[end] - sums[begin]) * down[begin])
+
+
+def suffix_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring suffixes with one first digit: text index, start, count, digit."""
+    data, offsets = text_buffer(texts)
+    if len(data) < length:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    least, _ = first_digits(data, length)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(least)]
     inside = np.arange(len(least)) + length <= offsets[text + 1]
     first = np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])] & inside
     starts = np.flatnonzero(first)
     counts = np.add.reduceat(inside, starts) if len(starts) else starts
-    ends = starts + counts + length - 1
-    return text[starts], starts - offsets[text[starts]], counts, least[starts], mix((sums[ends] - sums[starts]) * down[starts])
+    return text[starts], starts - offsets[text[starts]], counts, least[starts]
 
 
 def mark_shared_digits(docs: DataFrame, length: int, shards: int, bits: int) -> list[tuple[int, bytes]]:
@@ -69,7 +87,7 @@ def mark_shared_digits(docs: DataFrame, length: int, shards: int, bits: int) ->
         for part in (x for batch in batches for x in slices(batch, limit=8 * SLICE)):
             digits = []
             for some in slices(part, limit=SLICE):
-                text, _, _, digit, _ = suffix_runs(some.column(1), length)
+                text, _, _, digit = suffix_runs(some.column(1), length)
                 order = np.lexsort((text, digit))
                 text, digit = text[order], digit[order]
                 digits.append(digit[np.r_[True, (digit[1:] != digit[:-1]) | (text[1:] != text[:-1])][: len(digit)]])
@@ -79,11 +97,11 @@ def mark_shared_digits(docs: DataFrame, length: int, shards: int, bits: int) ->
             order = np.argsort(shard, kind="stable")
             ends = np.cumsum(np.bincount(shard, minlength=shards))
             marks = (found[order] >> np.uint64(32)).astype(np.uint32)
-            rows = [(s, marks[a:b].tobytes()) for s, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a]
+            rows = [(s, pack_numbers(marks[a:b])) for s, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in rows], pa.int64()), pa.array([x for _, x in rows], pa.binary())], names=["shard", "marks"])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        marks = np.sort(np.frombuffer(b"".join(group["marks"]), np.uint32))
+        marks = np.sort(unpack_numbers(group["marks"]).astype(np.uint32))
         twice = marks[1:][marks[1:] == marks[:-1]]
         seen = np.zeros(1 << bits, bool)
         seen[twice >> np.uint32(32 - bits)] = True
@@ -111,17 +129,18 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, l
     return np.sort(at[owner[at] > lowest])
 
 
-def unpacked(values: pd.Series, kind: str) -> np.ndarray:
-    """The joined arrays of a column of compressed ones."""
-    expand = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(expand, values)), kind)
-
-
 def sort_shard(group: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans of a shard's runs that also start in a document with a smaller id."""
-    kinds = {"docs": "i8", "starts": "i8", "counts": "i8", "digits": "u4", "runs": "u8", "bytes": "u1"}
-    doc, start, count, digit, run, data = (unpacked(group[c], kind) for c, kind in kinds.items())
-    place = np.r_[0, np.cumsum(count + length - 1)[:-1]]
+    doc, start, count = (unpack_numbers(group[c]) for c in ("docs", "starts", "counts"))
+    data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, group["bytes"])), np.uint8)
+    place = np.r_[0, np.cumsum(count + length - 1)]
+    digit, run = np.zeros((2, len(doc)), np.uint64)
+    cuts = np.flatnonzero(np.diff(place[:-1] // SLICE)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(doc)], strict=True):  # hashes take several times the room of their text
+        at = place[a : b + 1] - place[a]
+        least, text_hash = first_digits(data[place[a] : place[b]], length)
+        digit[a:b], run[a:b] = least[at[:-1]], text_hash(at[:-1], at[1:])
+    place = place[:-1]
     order = np.lexsort((doc, run, digit))
     doc, start, count, digit, run, place = (x[order] for x in (doc, start, count, digit, run, place))
     head = np.r_[True, (run[1:] != run[:-1]) | (digit[1:] != digit[:-1])]
@@ -163,9 +182,9 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         table = np.zeros((shards, 1 << max(0, bits - 3)), np.uint8)
         for shard, marks in seen.value:
             table[shard] = np.frombuffer(marks, np.uint8)
-        squeeze = zstandard.ZstdCompressor(3).compress
+        squeeze = zstandard.ZstdCompressor(9).compress
         for part in (x for batch in batches for x in slices(batch, limit=SLICE)):
-            text, start, count, digit, run = suffix_runs(part.column(1), length)
+            text, start, count, digit = suffix_runs(part.column(1), length)
             shard = (digit % np.uint64(shards)).astype(np.int64)
             mark = (digit >> np.uint64(64 - bits)).astype(np.int64)
             shared = np.flatnonzero(table[shard, mark >> 3] >> (7 - (mark & 7)).astype(np.uint8) & 1)
@@ -178,11 +197,11 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
                 begin = offsets[text[own]] + start[own]
                 long = count[own] + length - 1
                 at = np.repeat(begin - np.cumsum(long) + long, long) + np.arange(long.sum())
-                rows.append((int(shard[own[0]]), *(squeeze(x.tobytes()) for x in (ids[text[own]], start[own], count[own].astype("i8"), (digit[own] >> np.uint64(32)).astype("u4"), run[own], data[at]))))
-            columns = list(zip(*rows, strict=True)) or [()] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])], names=["shard", "docs", "starts", "counts", "digits", "runs", "bytes"])
+                rows.append((int(shard[own[0]]), *map(pack_numbers, (ids[text[own]], start[own], count[own])), squeeze(data[at].tobytes())))
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])], names=["shard", "docs", "starts", "counts", "bytes"])
 
-    dealt = source.mapInArrow(deal, "shard long, docs binary, starts binary, counts binary, digits binary, runs binary, bytes binary")
+    dealt = source.mapInArrow(deal, "shard long, docs binary, starts binary, counts binary, bytes binary")
     spans = dealt.groupBy("shard").applyInPandas(lambda x: sort_shard(x, length), "_id long, start long, end long")
     by_doc = cut_lineage(spans.groupBy("_id").agg(F.collect_list(F.col("start") * SPAN + F.col("end") - F.col("start")).alias("_spans")))
     made = ("n_bytes", "n_removed", "n_spans", "kept")
