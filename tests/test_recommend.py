@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from verdant.operators import factorization as als
@@ -24,11 +25,10 @@ def planted(spark):
     return recommend.with_split(df).cache()
 
 
-@pytest.mark.parametrize("solver", ["dataframe", "blocked"])
-def test_als_beats_global_mean_on_planted_data(planted, solver):
+def test_als_beats_global_mean_on_planted_data(planted):
     train = planted.filter(F.col("split") == "train")
     test = planted.filter(F.col("split") != "train")
-    model = als.fit(train, rank=5, iterations=10, reg=0.1, solver=solver)
+    model = als.fit(train, rank=5, iterations=10, reg=0.1)
     got = als.evaluate(model, test).first()
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = rmse_summary(test.withColumn("prediction", F.lit(mean))).first()["rmse"]
@@ -71,20 +71,32 @@ def test_top_k_matches_brute_force(spark, planted):
         assert [u for _, u in sorted(recs)] == brute
 
 
-def test_dataframe_solver_matches_blocked_fit_quality(planted):
+def test_fit_is_as_good_as_another_als(planted):
     train = planted.filter(F.col("split") == "train")
     valid = planted.filter(F.col("split") != "train")
-    ours = als.evaluate(als.fit(train, 4, 10, 0.05, solver="dataframe"), valid).first()["rmse"]
-    spark_als = als.evaluate(als.fit(train, 4, 10, 0.05, solver="blocked"), valid).first()["rmse"]
-    assert ours == pytest.approx(spark_als, rel=0.1)
+    ours = als.evaluate(als.fit(train, 4, 10, 0.05), valid).first()["rmse"]
+    other = ALS(rank=4, maxIter=10, regParam=0.05, seed=42, userCol="user_id", itemCol="item_id", ratingCol="rating").fit(train)
+    theirs = als.evaluate(als.FactorModel(4, other.userFactors, other.itemFactors), valid).first()["rmse"]
+    assert ours == pytest.approx(theirs, rel=0.1)
 
 
-def test_solver_choice_follows_hottest_key(spark):
-    rows = [(u, 7, 4.0) for u in range(1, 200)] + [(1, i, 3.0) for i in range(8, 20)]
-    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
-    assert als.hottest_key_rows(df) == 199
-    assert als.choose_solver(df, hot_key_rows=100) == "dataframe"
-    assert als.choose_solver(df, hot_key_rows=1000) == "blocked"
+def test_factors_too_many_to_broadcast_give_the_same_model(planted):
+    small = als.fit(planted, 3, 3, 0.1)
+    large = als.fit(planted, 3, 3, 0.1, max_broadcast_rows=1)
+    a, b = ({(r["kind"], r["id"]): r["features"] for r in als.factor_table(m).collect()} for m in (small, large))
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k], abs=1e-4) for k in a)
+
+
+def test_tuned_model_is_refitted_and_saved(spark, planted, scratch):
+    rated = planted.withColumn("split", F.when(F.col("split") == "train", "train").otherwise("validation"))
+    trials, best, model = recommend.tune_als(rated, f"{scratch}/tuned", [2, 3], [2, 4], [0.1])
+    assert [t["trial"] for t in trials] == [0, 1, 2, 3] and sum(t["is_best"] for t in trials) == 1
+    valid = rated.filter(F.col("split") == "validation")
+    again = als.load_model(spark, f"{scratch}/tuned/model")
+    assert again.rank == best["rank"]
+    assert als.evaluate(again, valid).first()["rmse"] == pytest.approx(best["rmse"], rel=1e-4)
+    assert spark.read.parquet(f"{scratch}/tuned/trials").count() == 4
 
 
 def test_grid_evaluation_matches_single_model(planted):
@@ -114,7 +126,7 @@ def test_top_k_ties_go_to_lower_id(spark):
 def test_grid_snapshots_equal_separate_runs(planted):
     train = planted.filter(F.col("split") == "train")
     run = als.fit_grid(train, [als.Setting(3, 0.1), als.Setting(2, 0.05)], [2, 4])
-    alone = als.fit(train, rank=2, iterations=2, reg=0.05, solver="dataframe")
+    alone = als.fit(train, rank=2, iterations=2, reg=0.05)
     a = {r["id"]: r["features"] for r in run.model(1, 2).itemFactors.collect()}
     b = {r["id"]: r["features"] for r in alone.itemFactors.collect()}
     assert a.keys() == b.keys()

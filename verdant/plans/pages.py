@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -373,7 +374,7 @@ def _linear_predictions(prep: Prepared, model: sgd.LinearModel, scaler: feat.Sca
 class TreeTuning:
     trials: list[dict]
     best: dict
-    model: object  # DecisionTreeClassificationModel refit on train + validation
+    model: DecisionTreeClassificationModel  # refitted on train + validation
 
 
 def tune_trees(
@@ -440,9 +441,11 @@ def tree_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50-trial tree grid with validation AUC; the best is refitted."""
-    tuning = tune_trees(_prepared(spark, tables_dir))
-    return tree_trial_table(spark, tuning.trials)
+    """The 50-trial tree grid with validation AUC; the best is refitted and saved beside the trial table."""
+    tuning, out = tune_trees(_prepared(spark, tables_dir)), run_dir(spark, "tree_tune")
+    tuning.model.save(f"{out}/model")
+    tree_trial_table(spark, tuning.trials).write.parquet(f"{out}/trials")
+    return spark.read.parquet(f"{out}/trials")
 
 
 def tree_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,21 +485,23 @@ def classify_pages_tree_job(spark: SparkSession, train_path: str, test_path: str
     """Tune, refit and apply a decision tree, from the tab-separated files.
 
     Writes under ``output_dir``: ``page_train/`` and ``page_test/`` (``clean``
-    and ``quarantine`` each), ``trials``, ``holdout`` and ``predictions``.
+    and ``quarantine`` each), ``trials``, ``model``, ``holdout`` and ``predictions``.
     Returns the predictions.
     """
     prep = _load_inputs(spark, train_path, test_path, output_dir)
     tuning = tune_trees(prep)
     tree_trial_table(spark, tuning.trials).write.parquet(f"{output_dir}/trials")
-    _tree_holdout(prep, tuning.model).write.parquet(f"{output_dir}/holdout")
-    _tree_predictions(prep, tuning.model).write.parquet(f"{output_dir}/predictions")
+    tuning.model.save(f"{output_dir}/model")
+    model = DecisionTreeClassificationModel.load(f"{output_dir}/model")
+    _tree_holdout(prep, model).write.parquet(f"{output_dir}/holdout")
+    _tree_predictions(prep, model).write.parquet(f"{output_dir}/predictions")
     return spark.read.parquet(f"{output_dir}/predictions")
 
 
 def classify_pages_logreg_job(spark: SparkSession, train_path: str, test_path: str, output_dir: str) -> DataFrame:
     """Tune, refit and apply SGD logistic regression, from the tab-separated files.
 
-    Writes the same tables as :func:`classify_pages_tree_job`.
+    Writes the same tables as :func:`classify_pages_tree_job`, but no model.
     """
     prep = _load_inputs(spark, train_path, test_path, output_dir)
     tuning = tune_logreg(prep)

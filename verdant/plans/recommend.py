@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,10 +193,10 @@ def _split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(with_split(_ratings(spark, tables_dir)))
 
 
-def _fit(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = LAMBDA, solver: str = "auto"):
+def _fit(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = LAMBDA):
     """Fit one model; return it with its wall time in milliseconds."""
     start = time.perf_counter()
-    model = als.fit(ratings, rank, iterations, reg, SEED, solver)
+    model = als.fit(ratings, rank, iterations, reg, SEED)
     return model, int(round((time.perf_counter() - start) * 1000))
 
 
@@ -242,51 +241,36 @@ ALS_TRIAL_SCHEMA = (
 
 def tune_als(
     rated: DataFrame,
+    output_dir: str,
     ranks=TUNE_RANKS,
     iterations=TUNE_ITERATIONS,
     lambdas=TUNE_LAMBDAS,
     seed: int = SEED,
-    solver: str = "auto",
-    parallelism: int = 3,
-):
+) -> tuple[list[dict], dict, als.FactorModel]:
     """Grid search on train, scored by validation RMSE; returns ``(trials, best, model)``.
 
-    The solver follows :func:`choose_solver` unless given.  With the DataFrame
-    solver all (rank, lambda) settings advance together and the 10- and
-    15-iteration trials are snapshots of the 20-iteration run; with the
-    blocked solver each trial is its own fit, a few at a time.
-    Fitting is deterministic for a seed, so refitting the winner on the train
-    split reproduces that trial's own run: its factors are kept as the refit
-    model.
+    All (rank, lambda) settings advance together, and shorter trials are
+    snapshots of the longest run.  The best setting is then fitted again on the
+    train split.  Writes ``trials`` and ``model`` under ``output_dir``; the
+    returned model is the one read back from there.
     """
-    train = rated.filter(F.col("split") == TRAIN)
+    spark = rated.sparkSession
+    train = cut_lineage(rated.filter(F.col("split") == TRAIN))
     valid = rated.filter(F.col("split") == VALIDATION)
-    if solver == "auto":
-        solver = als.choose_solver(train)
-    settings = grid(ranks, iterations, lambdas)
-    if solver == "dataframe":
-        pairs = [als.Setting(r, float(lam)) for r, lam in grid(ranks, lambdas)]
-        run = als.fit_grid(train, pairs, list(iterations), seed)
-        scores = {t: als.evaluate_grid(run, t, valid) for t in iterations}
-        results = []
-        for r, it, lam in settings:
-            s = pairs.index(als.Setting(r, float(lam)))
-            results.append((run.model(s, it), run.elapsed_ms[it], scores[it][s]))
-    else:
-        def one(setting):
-            r, it, lam = setting
-            model, ms = _fit(train, r, it, lam, solver="blocked")
-            return model, ms, als.evaluate(model, valid).first().asDict()
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, settings))
+    pairs = [als.Setting(r, float(lam)) for r, lam in grid(ranks, lambdas)]
+    run = als.fit_grid(train, pairs, list(iterations), seed)
+    scores = {t: als.evaluate_grid(run, t, valid) for t in iterations}
     trials = []
-    for k, ((r, it, lam), (_, ms, summary)) in enumerate(zip(settings, results)):
-        trials.append({"trial": k, "rank": r, "iterations": it, "lambda": float(lam), "train_ms": ms, **summary})
+    for k, (r, it, lam) in enumerate(grid(ranks, iterations, lambdas)):
+        summary = scores[it][pairs.index(als.Setting(r, float(lam)))]
+        trials.append({"trial": k, "rank": r, "iterations": it, "lambda": float(lam), "train_ms": run.elapsed_ms[it], **summary})
     winner = best_trial([t["rmse"] for t in trials], higher_is_better=False, ties_to_later=False)
     for t in trials:
         t["is_best"] = t["trial"] == winner
-    return trials, trials[winner], results[winner][0]
+    best = trials[winner]
+    als_trial_table(spark, trials).write.parquet(f"{output_dir}/trials")
+    als.save_model(als.fit(train, best["rank"], best["iterations"], best["lambda"], seed), f"{output_dir}/model")
+    return trials, best, als.load_model(spark, f"{output_dir}/model")
 
 
 def als_trial_table(spark: SparkSession, trials: list[dict]) -> DataFrame:
@@ -295,20 +279,21 @@ def als_trial_table(spark: SparkSession, trials: list[dict]) -> DataFrame:
 
 
 def als_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 27-trial ALS grid with validation RMSE; the best is refitted on train."""
-    trials, _, _ = tune_als(_split_ratings(spark, tables_dir))
+    """The 27-trial ALS grid with validation RMSE; the best is refitted on train and saved."""
+    trials, _, _ = tune_als(_split_ratings(spark, tables_dir), run_dir(spark, "als_tune"))
     return als_trial_table(spark, trials)
 
 
 def als_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-split RMSE, with coverage, of the tuned model refitted on train."""
     rated = _split_ratings(spark, tables_dir)
-    _, _, model = tune_als(rated)
+    _, _, model = tune_als(rated, run_dir(spark, "als_holdout"))
     return als.evaluate(model, rated.filter(F.col("split") == TEST))
 
 
-def tune_and_test(spark: SparkSession, rated: DataFrame) -> DataFrame:
-    trials, best, model = tune_als(rated)
+def tune_and_test(rated: DataFrame, output_dir: str) -> DataFrame:
+    """The best setting with its validation and test RMSE; writes what :func:`tune_als` writes."""
+    _, best, model = tune_als(rated, output_dir)
     test = als.evaluate(model, rated.filter(F.col("split") == TEST))
     return test.select(
         F.lit(best["rank"]).alias("best_rank"),
@@ -319,7 +304,7 @@ def tune_and_test(spark: SparkSession, rated: DataFrame) -> DataFrame:
         F.col("rmse_all_rows").alias("test_rmse_all_rows"),
         F.col("n_scored").alias("n_test_scored"),
         F.col("n_total").alias("n_test"),
-    ), trials
+    )
 
 
 # ----------------------------------------------------------------- top-k
@@ -403,13 +388,11 @@ def recommend_for_item_job(
 def als_tune_and_test_job(spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str) -> DataFrame:
     """Tune ALS from the files, refit on train, and write the test RMSE.
 
-    Writes ``ratings/``, ``catalog/``, ``profile``, ``trials`` and ``result``.
+    Writes ``ratings/``, ``catalog/``, ``profile``, ``trials``, ``model`` and ``result``.
     """
     ratings, _ = _load_files(spark, ratings_path, catalog_path, output_dir)
     rated = cut_lineage(with_split(ratings))
-    result, trials = tune_and_test(spark, rated)
-    als_trial_table(spark, trials).write.parquet(f"{output_dir}/trials")
-    result.write.parquet(f"{output_dir}/result")
+    tune_and_test(rated, output_dir).write.parquet(f"{output_dir}/result")
     return spark.read.parquet(f"{output_dir}/result")
 
 
