@@ -77,7 +77,7 @@ def test_category_index_and_one_hot(spark):
     df = spark.createDataFrame([("b",), ("a",), ("?",), ("B",)], "category string")
     d = feat.fit_categories(df)
     assert d.categories == ("?", "B", "a", "b")
-    idx = {r["category"]: r["category_index"] for r in feat.category_index_table(df, d).collect()}
+    idx = {r["category"]: r["category_index"] for r in d.table(spark).collect()}
     assert idx == {"?": 0, "B": 1, "a": 2, "b": 3}
     test = spark.createDataFrame([("a",), ("unseen",)], "category string")
     for c in src.NUMERIC_FIELDS:
@@ -86,6 +86,25 @@ def test_category_index_and_one_hot(spark):
     assert vecs == {"a": [0.0, 0.0, 1.0, 0.0], "unseen": [0.0, 0.0, 0.0, 0.0]}
 
 
+def test_twenty_thousand_categories(spark):
+    k = 20_000
+    pages = spark.range(k).select(F.format_string("c%05d", "id").alias("category"), *[F.col("id").cast("double").alias(c) for c in src.NUMERIC_FIELDS])
+    d = feat.fit_categories(pages)
+    assert (d.size, d.categories[-1]) == (k, "c19999")
+    vectors = feat.with_features(pages.filter("category < 'c00040'"), d, ["category"])
+    scaler = feat.fit_scaler(vectors, d.width, d.size)
+    weights = [0.0] * d.width
+    weights[7], weights[-1] = 2.0, 1.0
+    scaled = feat.standard_scale(vectors, scaler, ["category"]).select("category", "features", sgd.margin(weights, F.col("features")).alias("m"))
+    x = np.zeros((40, d.width))
+    x[np.arange(40), np.arange(40)], x[:, k:] = 1.0, np.arange(40)[:, None]
+    spread = x.std(0, ddof=1)
+    z = np.divide(x - x.mean(0), spread, out=np.zeros_like(x), where=spread > 0)
+    for r in scaled.collect():
+        own = z[int(r["category"][1:])]
+        assert np.allclose(r["features"], own) and r["m"] == pytest.approx(own @ weights)
+
+
 def test_standard_scale_uses_sample_deviation(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     scaler = feat.fit_scaler(df, 2)

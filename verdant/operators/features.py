@@ -1,27 +1,32 @@
 """Feature vectors of page records: one-hot category slots, then numerics.
 
 The category dictionary is a fitted model parameter: the distinct cleaned
-categories of the labelled rows, indexed 0..K-1 in code-point order.  It is
-small by nature (a topic taxonomy) but its size is still checked before it
-reaches the driver, since every vector carries K one-hot slots.
+categories of the labelled rows, indexed 0..K-1 in code-point order.  Pages get
+their index by a join with it, and expressions over the vectors keep one size
+for any number of categories.
 
-Vectors are ``array<double>`` columns built from per-slot column expressions,
-so encoding, scaling and margins stay inside whole-stage codegen; models that
-need ``VectorUDT`` get it through ``array_to_vector`` at the last step.
+Vectors are ``array<double>`` columns; models that need ``VectorUDT`` get it
+through ``array_to_vector`` at the last step.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.sources.pages import NUMERIC_FIELDS
 
-# Upper bound on distinct categories: beyond it one-hot vectors stop being a
-# sensible encoding, so fitting fails loudly instead of growing without bound.
-MAX_CATEGORIES = 10_000
+# Largest dictionary (rows of a category and its index) broadcast to every task.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def constants(values: Sequence[float]) -> Column:
+    """Numbers as one constant array; a literal for each would make plans as long as the vectors."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
 
 
 @dataclass(frozen=True)
@@ -38,46 +43,29 @@ class CategoryDictionary:
     def width(self) -> int:
         return self.size + len(NUMERIC_FIELDS)
 
-    def index_column(self, category: Column) -> Column:
-        """0-based index of ``category``; NULL for an unseen category."""
-        expr = F.lit(None).cast("int")
-        for i, c in reversed(list(enumerate(self.categories))):
-            expr = F.when(category == F.lit(c), F.lit(i)).otherwise(expr)
-        return expr
-
-    def vector(self, category: Column | None = None) -> Column:
-        """``array<double>`` of K one-hot slots followed by the 14 numeric fields.
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``category, category_index`` rows."""
+        return spark.createDataFrame([(c, i) for i, c in enumerate(self.categories)], "category string, category_index int")
 
-        An unseen category gives all-zero one-hot slots.
-        """
-        category = F.col("category") if category is None else category
-        one_hot = [F.when(category == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.categories]
-        return F.array(*one_hot, *[F.col(c).cast("double") for c in NUMERIC_FIELDS])
 
-
-def fit_categories(pages: DataFrame, max_categories: int = MAX_CATEGORIES) -> CategoryDictionary:
+def fit_categories(pages: DataFrame) -> CategoryDictionary:
     """Learn the category dictionary from cleaned labelled pages."""
-    distinct = pages.select("category").distinct()
-    rows = distinct.limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"more than {max_categories} distinct categories; one-hot encoding refused")
     # Python orders str by code point, matching Spark's binary string order.
-    return CategoryDictionary(tuple(sorted(r["category"] for r in rows)))
-
-
-def category_index_table(pages: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
-    """``category, category_index`` rows of the fitted dictionary."""
-    return (
-        pages.select("category")
-        .distinct()
-        .select("category", dictionary.index_column(F.col("category")).alias("category_index"))
-        .filter(F.col("category_index").isNotNull())
-    )
+    return CategoryDictionary(tuple(sorted(r["category"] for r in pages.select("category").distinct().collect())))
 
 
 def with_features(pages: DataFrame, dictionary: CategoryDictionary, keep: list[str]) -> DataFrame:
-    """Project ``keep`` columns plus the ``features`` vector."""
-    return pages.select(*keep, dictionary.vector().alias("features"))
+    """Project ``keep`` columns plus the ``features`` vector: K one-hot slots, then the 14 numeric fields.
+
+    An unseen category gives all-zero one-hot slots.
+    """
+    table, k, i = dictionary.table(pages.sparkSession), dictionary.size, F.col("category_index")
+    zero, one = F.lit(0.0), F.array(F.lit(1.0))
+    hot = F.concat(F.array_repeat(zero, i), one, F.array_repeat(zero, F.lit(k - 1) - i))
+    one_hot = F.when(i.isNull(), F.array_repeat(zero, k)).otherwise(hot)
+    numbers = F.array(*[F.col(c).cast("double") for c in NUMERIC_FIELDS])
+    indexed = pages.join(F.broadcast(table) if k <= MAX_BROADCAST_ROWS else table, "category", "left")
+    return indexed.select(*keep, F.concat(one_hot, numbers).alias("features"))
 
 
 # ------------------------------------------------------------------ scaling
@@ -87,46 +75,35 @@ def with_features(pages: DataFrame, dictionary: CategoryDictionary, keep: list[s
 class ScalerModel:
     """Per-slot mean and sample standard deviation (n - 1)."""
 
-    means: tuple[float, ...]
+    means: tuple[float | None, ...]
     stds: tuple[float | None, ...]
     n: int
 
     def scale(self, features: Column) -> Column:
         """Z-score every slot; a zero or undefined deviation gives 0.0."""
-        slots = []
-        for j, (m, s) in enumerate(zip(self.means, self.stds)):
-            if s is None or s == 0.0 or m is None:
-                slots.append(F.lit(0.0))
-            else:
-                slots.append((features[j] - F.lit(m)) / F.lit(s))
-        return F.array(*slots)
-
-
-def scaler_stats(vectors: DataFrame, width: int) -> DataFrame:
-    """One row per slot: ``slot, mean, std, n`` from a single aggregate pass."""
-    aggs = []
-    for j in range(width):
-        aggs += [F.avg(F.col("features")[j]).alias(f"m{j}"), F.stddev_samp(F.col("features")[j]).alias(f"s{j}")]
-    one_row = vectors.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    zipped = F.arrays_zip(
-        F.array(*[F.col(f"m{j}") for j in range(width)]).alias("mean"),
-        F.array(*[F.col(f"s{j}") for j in range(width)]).alias("std"),
-    )
-    return one_row.select("n", F.posexplode(zipped).alias("slot", "z")).select(
-        F.col("slot").cast("int").alias("slot"),
-        F.col("z.mean").alias("mean"),
-        F.col("z.std").alias("std"),
-        F.col("n"),
-    )
-
-
-def fit_scaler(vectors: DataFrame, width: int) -> ScalerModel:
-    """Fit a :class:`ScalerModel`; only ``2 * width + 1`` numbers reach the driver."""
-    rows = scaler_stats(vectors, width).orderBy("slot").collect()
-    n = rows[0]["n"] if rows else 0
+        means, stds = constants([m or 0.0 for m in self.means]), constants([s or 0.0 for s in self.stds])
+        return F.transform(features, lambda x, j: F.when(stds[j] == 0.0, 0.0).otherwise((x - means[j]) / stds[j]))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per slot: ``slot, mean, std, n``."""
+        rows = [(j, m, s, self.n) for j, (m, s) in enumerate(zip(self.means, self.stds, strict=True))]
+        return spark.createDataFrame(rows, "slot int, mean double, std double, n bigint")
+
+
+def fit_scaler(vectors: DataFrame, width: int, one_hot: int = 0) -> ScalerModel:
+    """Fit a :class:`ScalerModel` to vectors whose first ``one_hot`` slots are one-hot.
+
+    Those slots follow from how often each is set; only the others are averaged.
+    """
+    x, others = F.col("features"), range(one_hot, width)
+    sums = vectors.agg(F.count(F.lit(1)), *[f(x[j]) for f in (F.avg, F.stddev_samp) for j in others]).first()
+    n, means, stds = sums[0], sums[1 : 1 + len(others)], sums[1 + len(others) :]
+    slot = F.array_position(F.slice(x, 1, one_hot), F.lit(1.0))
+    times = dict(map(tuple, vectors.groupBy(slot).count().collect())) if one_hot else {}
+    counts = [times.get(j + 1, 0) for j in range(one_hot)]
     return ScalerModel(
-        tuple(r["mean"] for r in rows),
-        tuple(r["std"] for r in rows),
+        (*[c / n if n else None for c in counts], *means),
+        (*[math.sqrt(c * (n - c) / (n * (n - 1))) if n > 1 else None for c in counts], *stds),
         n,
     )
 

@@ -35,6 +35,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.operators.features import constants
+
 CONVERGENCE_TOL = 0.001
 
 # The per-partition functions below run in Python workers; shipping this
@@ -56,13 +58,8 @@ class LinearModel:
 
 
 def margin(weights: tuple[float, ...] | list[float], features: Column) -> Column:
-    terms = [features[j] * F.lit(float(w)) for j, w in enumerate(weights) if w != 0.0]
-    if not terms:
-        return F.lit(0.0)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    products = F.zip_with(features, constants(weights), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
 def sample_uniform(seed: int, step: int, keys: np.ndarray) -> np.ndarray:

@@ -139,7 +139,7 @@ def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 0-based index of each labelled category, in code-point order."""
     pages = _pages(spark, tables_dir, "page_train", True)
-    return feat.category_index_table(pages, feat.fit_categories(pages))
+    return feat.fit_categories(pages).table(spark)
 
 
 def page_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def page_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-slot mean, sample deviation and row count of the labelled vectors."""
     pages = _pages(spark, tables_dir, "page_train", True)
     dictionary = feat.fit_categories(pages)
-    return feat.scaler_stats(feat.with_features(pages, dictionary, ["label"]), dictionary.width)
+    return feat.fit_scaler(feat.with_features(pages, dictionary, ["label"]), dictionary.width, dictionary.size).table(spark)
 
 
 def page_standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def page_standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir, "page_train", True)
     dictionary = feat.fit_categories(pages)
     vectors = feat.with_features(pages, dictionary, ["urlid", "url", "label"])
-    scaler = feat.fit_scaler(vectors, dictionary.width)
+    scaler = feat.fit_scaler(vectors, dictionary.width, dictionary.size)
     return feat.standard_scale(vectors, scaler, ["urlid", "url", "label"])
 
 
@@ -219,7 +219,7 @@ def _all_rows_model(
 ) -> tuple[sgd.LinearModel, feat.ScalerModel, feat.CategoryDictionary]:
     prep = _prepared(spark, tables_dir)
     width = prep.dictionary.width
-    scaler = feat.fit_scaler(prep.vectors, width)
+    scaler = feat.fit_scaler(prep.vectors, width, prep.dictionary.size)
     scaled = cut_lineage(_scaled(prep.vectors, scaler, ["label", "row_key"]))
     model = sgd.fit_sgd(scaled, width, iterations, step, fraction, SEED)
     return model, scaler, prep.dictionary
@@ -237,7 +237,7 @@ def logreg_sgd_minibatch(
     """Mini-batch SGD weights for each sampling fraction, one row per fraction and slot."""
     prep = _prepared(spark, tables_dir)
     width = prep.dictionary.width
-    scaler = feat.fit_scaler(prep.vectors, width)
+    scaler = feat.fit_scaler(prep.vectors, width, prep.dictionary.size)
     scaled = cut_lineage(_scaled(prep.vectors, scaler, ["label", "row_key"]))
     paths = sgd.sgd_paths(scaled, width, [(step, f) for f in fractions], [iterations], SEED)
     rows = [
@@ -279,7 +279,7 @@ def tune_logreg(
     """Grid-search SGD settings on train, score on validation, refit the best."""
     width = prep.dictionary.width
     train = prep.part(TRAIN)
-    scaler = feat.fit_scaler(train, width)
+    scaler = feat.fit_scaler(train, width, prep.dictionary.size)
     train_scaled = cut_lineage(_scaled(train, scaler, ["label", "row_key"]))
     valid_scaled = _scaled(prep.part(VALIDATION), scaler, ["label"])
     settings = grid(steps, fractions)
@@ -306,7 +306,7 @@ def tune_logreg(
     model, refit_scaler = models[winner], scaler
     if refit:
         fit_rows = prep.part(TRAIN, VALIDATION)
-        refit_scaler = feat.fit_scaler(fit_rows, width)
+        refit_scaler = feat.fit_scaler(fit_rows, width, prep.dictionary.size)
         fit_scaled = cut_lineage(_scaled(fit_rows, refit_scaler, ["label", "row_key"]))
         model = sgd.fit_sgd(
             fit_scaled, width, best["num_iterations"], best["step_size"], best["mini_batch_fraction"], seed
@@ -444,8 +444,9 @@ def tree_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50-trial tree grid with validation AUC; the best is refitted and saved beside the trial table."""
     tuning, out = tune_trees(_prepared(spark, tables_dir)), run_dir(spark, "tree_tune")
     tuning.model.save(f"{out}/model")
-    tree_trial_table(spark, tuning.trials).write.parquet(f"{out}/trials")
-    return spark.read.parquet(f"{out}/trials")
+    trials = tree_trial_table(spark, tuning.trials)
+    trials.write.parquet(f"{out}/trials")
+    return trials
 
 
 def tree_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
