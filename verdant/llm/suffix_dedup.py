@@ -164,7 +164,7 @@ def sort_shard(group: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that remain.
+    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and, in place of the text, ``kept``: the bytes that remain.
 
     Removes each byte covered by a string of ``length`` bytes (at least 16) that
     also starts in a document with a smaller id, judged on the texts as given.
@@ -205,7 +205,7 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     spans = dealt.groupBy("shard").applyInPandas(lambda x: sort_shard(x, length), "_id long, start long, end long")
     by_doc = cut_lineage(spans.groupBy("_id").agg(F.collect_list(F.col("start") * SPAN + F.col("end") - F.col("start")).alias("_spans")))
     made = ("n_bytes", "n_removed", "n_spans", "kept")
-    others = [c for c in docs.columns if c not in made]
+    others = [c for c in docs.columns if c not in (*made, text_col)]
 
     def pack(texts: pa.Array) -> list[pa.Array]:
         squeeze = zstandard.ZstdCompressor(3).compress
