@@ -151,15 +151,18 @@ def sort_shard(group: pd.DataFrame, length: int) -> pd.DataFrame:
     heads = np.flatnonzero(head)
     several = np.isin(digit, digit[heads][1:][digit[heads][1:] == digit[heads][:-1]])
     own = np.flatnonzero(several & ~later)
-    total = count[own]
-    which = np.repeat(own, total)
-    step = np.arange(len(which)) - np.repeat(np.cumsum(total) - total, total)
-    hit = repeated_suffixes(data, place[which] + step, doc[which], length)
-    if len(hit):
-        first = np.r_[True, (np.diff(hit) != 1) | (which[hit][1:] != which[hit][:-1])]
-        last = np.r_[first[1:], True]
-        a, b = hit[first], hit[last]
-        spans.append((doc[which[a]], start[which[a]] + step[a], start[which[b]] + step[b] + length))
+    new = np.r_[True, digit[own][1:] != digit[own][:-1]][: len(own)]
+    part = (np.cumsum(count[own]) // SLICE)[np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))]
+    for some in np.split(own, np.flatnonzero(np.diff(part)) + 1):  # whole digits, about SLICE suffixes at once
+        total = count[some]
+        which = np.repeat(some, total)
+        step = np.arange(len(which)) - np.repeat(np.cumsum(total) - total, total)
+        hit = repeated_suffixes(data, place[which] + step, doc[which], length)
+        if len(hit):
+            first = np.r_[True, (np.diff(hit) != 1) | (which[hit][1:] != which[hit][:-1])]
+            last = np.r_[first[1:], True]
+            a, b = hit[first], hit[last]
+            spans.append((doc[which[a]], start[which[a]] + step[a], start[which[b]] + step[b] + length))
     return pd.DataFrame({c: np.concatenate(x) for c, x in zip(("_id", "start", "end"), zip(*spans, strict=True), strict=True)})
 
 
@@ -221,13 +224,13 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
-        for part in (x for batch in batches for x in slices(batch, column=-2)):
+        for part in (x for batch in batches for x in slices(batch, column=-2, limit=SLICE // 2)):
             texts = [expand(x) for x in part.column(part.num_columns - 2).to_pylist()]
             data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
             spans = part.column(part.num_columns - 1)
             row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             start, long = np.divmod(spans.flatten().to_numpy(), SPAN)
-            change = np.zeros(len(data) + 1, np.int64)
+            change = np.zeros(len(data) + 1, np.int32)
             np.add.at(change, offsets[row] + start, 1)
             np.add.at(change, offsets[row] + start + long, -1)
             gone = np.cumsum(change[:-1]) > 0
