@@ -70,7 +70,8 @@ def test_tsv_reader_quarantines_wrong_field_count(spark, scratch):
         f.write('"u"\t1\t"b"\n')
     load = src.load_pages(src.read_page_files(spark, f"{scratch}/f.tsv", True), True)
     assert load.valid.count() == 0
-    assert load.quarantine.first()["reason"] == "wrong number of fields"
+    rejected = load.quarantine.first()
+    assert (rejected["reason"], rejected["line"]) == ("wrong number of fields", '"u"\t1\t"b"')
 
 
 def test_category_index_and_one_hot(spark):

@@ -183,6 +183,13 @@ def test_rating_and_catalog_files_round_trip(spark, scratch):
     assert load.quarantine.count() == 1
 
 
+def test_catalogue_in_latin_1_keeps_its_accents(spark, scratch):
+    with open(f"{scratch}/items.txt", "w", encoding="latin-1") as f:
+        f.write("1|Café (1994)|01-Jan-1994|x\n")
+    titles = recommend.load_catalog_files_job(spark, f"{scratch}/items.txt", f"{scratch}/catalog", "ISO-8859-1")
+    assert titles.first()["title"] == "Café (1994)"
+
+
 def test_ratings_split_spreads_hot_item(spark, sf001):
     split = recommend.ratings_split(spark, sf001)
     hot = {r["split"]: r["count"] for r in split.filter(F.col("item_id") == 7).groupBy("split").count().collect()}

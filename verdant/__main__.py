@@ -38,10 +38,12 @@ def _parser() -> argparse.ArgumentParser:
         r.add_argument("output")
         r.add_argument(flag, type=int, default=196 if flag == "--user" else 100)
         r.add_argument("--k", type=int, default=10)
+        r.add_argument("--catalog-encoding", default="UTF-8")
     t = sub.add_parser("tune-als")
     t.add_argument("ratings")
     t.add_argument("catalog")
     t.add_argument("output")
+    t.add_argument("--catalog-encoding", default="UTF-8")
     s = sub.add_parser("stream-word-count")
     s.add_argument("host")
     s.add_argument("port", type=int)
@@ -63,11 +65,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "classify-logreg":
         pages.classify_pages_logreg_job(spark, args.train, args.test, args.output)
     elif args.job == "recommend-items":
-        recommend.recommend_for_user_job(spark, args.ratings, args.catalog, args.output, args.user, args.k)
+        recommend.recommend_for_user_job(spark, args.ratings, args.catalog, args.output, args.user, args.k, args.catalog_encoding)
     elif args.job == "recommend-users":
-        recommend.recommend_for_item_job(spark, args.ratings, args.catalog, args.output, args.item, args.k)
+        recommend.recommend_for_item_job(spark, args.ratings, args.catalog, args.output, args.item, args.k, args.catalog_encoding)
     elif args.job == "tune-als":
-        recommend.als_tune_and_test_job(spark, args.ratings, args.catalog, args.output)
+        recommend.als_tune_and_test_job(spark, args.ratings, args.catalog, args.output, args.catalog_encoding)
     elif args.job == "stream-word-count":
         lines = wordstream.socket_lines(spark, args.host, args.port)
         wordstream.run_running_word_count(lines, args.sink, args.checkpoint).awaitTermination()

@@ -59,9 +59,9 @@ def load_rating_files_job(spark: SparkSession, path: str, output_dir: str) -> Da
     return src.load_ratings(src.read_rating_files(spark, path), output_dir).valid
 
 
-def load_catalog_files_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def load_catalog_files_job(spark: SparkSession, path: str, output_dir: str, encoding: str = "UTF-8") -> DataFrame:
     """Read pipe-separated catalogue lines; write ``clean`` and ``quarantine``; return one title per item."""
-    return src.load_catalog(src.read_catalog_files(spark, path), output_dir).valid
+    return src.load_catalog(src.read_catalog_files(spark, path, encoding), output_dir).valid
 
 
 def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,44 +353,58 @@ def recommend_users_all_items(spark: SparkSession, tables_dir: str, k: int = TOP
 # ------------------------------------------------------------ end-to-end jobs
 
 
-def _load_files(spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str):
+def _load_files(spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str, encoding: str):
     raw = src.read_rating_files(spark, ratings_path)
     ratings = src.load_ratings(raw, f"{output_dir}/ratings").valid
-    catalog = src.load_catalog(src.read_catalog_files(spark, catalog_path), f"{output_dir}/catalog").valid
+    catalog = src.load_catalog(src.read_catalog_files(spark, catalog_path, encoding), f"{output_dir}/catalog").valid
     profile(raw).write.parquet(f"{output_dir}/profile")
     return ratings, catalog
 
 
 def recommend_for_user_job(
-    spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str, user_id: int = USER, k: int = TOP_K
+    spark: SparkSession,
+    ratings_path: str,
+    catalog_path: str,
+    output_dir: str,
+    user_id: int = USER,
+    k: int = TOP_K,
+    catalog_encoding: str = "UTF-8",
 ) -> DataFrame:
     """Fit the serving model from the files and write the user's top-k items.
 
     Writes ``ratings/`` and ``catalog/`` (clean and quarantine), ``profile``
     and ``recommendations`` under ``output_dir``; returns the recommendations.
     """
-    ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
+    ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir, catalog_encoding)
     model, _ = _fit(cut_lineage(ratings))
     recommend_items(model, catalog, user_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
 
 def recommend_for_item_job(
-    spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str, item_id: int = ITEM, k: int = TOP_K
+    spark: SparkSession,
+    ratings_path: str,
+    catalog_path: str,
+    output_dir: str,
+    item_id: int = ITEM,
+    k: int = TOP_K,
+    catalog_encoding: str = "UTF-8",
 ) -> DataFrame:
     """Fit the serving model from the files and write the item's top-k users."""
-    ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir)
+    ratings, catalog = _load_files(spark, ratings_path, catalog_path, output_dir, catalog_encoding)
     model, _ = _fit(cut_lineage(ratings))
     recommend_users(model, catalog, item_id, k).write.parquet(f"{output_dir}/recommendations")
     return spark.read.parquet(f"{output_dir}/recommendations").orderBy("rank")
 
 
-def als_tune_and_test_job(spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str) -> DataFrame:
+def als_tune_and_test_job(
+    spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str, catalog_encoding: str = "UTF-8"
+) -> DataFrame:
     """Tune ALS from the files, refit on train, and write the test RMSE.
 
     Writes ``ratings/``, ``catalog/``, ``profile``, ``trials``, ``model`` and ``result``.
     """
-    ratings, _ = _load_files(spark, ratings_path, catalog_path, output_dir)
+    ratings, _ = _load_files(spark, ratings_path, catalog_path, output_dir, catalog_encoding)
     rated = cut_lineage(with_split(ratings))
     tune_and_test(rated, output_dir).write.parquet(f"{output_dir}/result")
     return spark.read.parquet(f"{output_dir}/result")

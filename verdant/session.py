@@ -59,15 +59,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 MIB = 1 << 20
 
 
-def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
-    """Session settings sized for ``input_bytes`` of input on ``total_cores`` cores.
+def scale_settings(shuffled_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Session settings for jobs whose largest shuffle moves ``shuffled_bytes``, on ``total_cores`` cores.
 
     Input splits and shuffle partitions aim at ``partition_bytes`` each (so a
     task's data fits comfortably in executor memory), with at least two tasks
     per core; adaptive execution coalesces small partitions and splits skewed
     ones at run time.  Pass the result to ``SparkSession.builder.config``.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    partitions = max(2 * total_cores, -(-shuffled_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -96,10 +96,12 @@ class PageLoad(NamedTuple):
 
 
 def classify_records(raw: DataFrame, labelled: bool) -> DataFrame:
-    """Cleaned columns, the raw fields and ``reason`` (NULL when valid)."""
+    """Cleaned columns, the raw fields, the raw line if it could not be split, and ``reason`` (NULL when valid)."""
     fields = raw_fields(labelled)
     checks: list[Column] = []
+    line = F.lit(None).cast("string")
     if _CORRUPT in raw.columns:
+        line = F.col(_CORRUPT)
         checks.append(F.when(F.col(_CORRUPT).isNotNull(), F.lit("wrong number of fields")))
     urlid_text = _strip("urlid")
     checks.append(
@@ -123,6 +125,7 @@ def classify_records(raw: DataFrame, labelled: bool) -> DataFrame:
     return raw.select(
         *[cleaned[c].alias(c) for c in cleaned_columns(labelled)],
         *[F.col(c).cast("string").alias(f"raw_{c}") for c in fields],
+        line.alias("raw_line"),
         reason.alias("reason"),
     )
 
