@@ -25,7 +25,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: At 12 random letters and digits the likelihood ratio is clear of that of words; shorter ones are not told apart.
+LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: Characters of keys and identifiers: 0 for any other, then one class for each.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = np.zeros(256, np.int64)
@@ -100,8 +101,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", margin: float = 20.0)
 
     Spans are ``kind:start:end`` in code points, end exclusive, by start and then
     kind, joined by commas.  ``base_spans`` holds what the patterns find, ``spans``
-    also runs of at least 20 key characters, outside those, whose log-likelihood
-    ratio reaches ``margin`` (in nats).  A null text counts as empty and has no
+    also runs of at least 12 key characters, or what is left of them outside those,
+    whose log-likelihood ratio reaches ``margin`` (in nats).  A null text counts as empty and has no
     spans.  Rows and other columns are kept; a column named like a result is
     replaced.
     """
@@ -111,11 +112,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", margin: float = 20.0)
     def random_spans(text: str, known: list[Span]) -> list[Span]:
         found = []
         for m in LONG_RUN.finditer(text):
-            if any(a < m.end() and m.start() < b for a, _, b in known):
-                continue
             classes = CLASSES[np.frombuffer(m[0].encode(), np.uint8)]
-            if shared.value[classes[:-1], classes[1:]].sum() >= margin:
-                found.append((m.start(), 3, m.end()))
+            ratios = shared.value[classes[:-1], classes[1:]]
+            start = m.start()
+            for a, _, b in [*known, (m.end(), 0, m.end())]:  # the parts before, between and after known spans
+                end = min(a, m.end())
+                if end - start > 1 and ratios[start - m.start() : end - m.start() - 1].sum() >= margin:
+                    found.append((start, 3, end))
+                start = max(start, b)
         return found
 
     def joined(spans: list[Span]) -> str:
