@@ -4,7 +4,8 @@ Documents of poor quality go, lines that many documents share are removed, one
 document of each group of near-duplicates stays, sources are mixed to their
 target weights, and the mix is encoded.  ``run`` writes every stage's result as
 Parquet into the shared work folder and hands it to the next one, so a lost
-executor costs no more than the stage at hand.
+executor costs no more than the stage at hand.  Rows are told apart by keys of
+their own, so documents without an id or with a repeated one take part like any other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from verdant.sources.tables import read_table
 
 #: Rows of ids (about 50 bytes each) that are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Below all ids of documents: from here on rows without one are numbered.
+FIRST_ID = -(2**62)
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -31,36 +34,45 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row in ``_row``, written out so that every later reading finds the same keys."""
+    path = run_dir(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep.  A document without words, so also a null text, goes."""
-    poor = judge_quality(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(small_side(poor), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(spark, docs)
+    poor = judge_quality(rows, id_col="_row").where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(small_side(poor), "_row", "left_anti").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that at least five of them share; the last of these keeps them."""
-    return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Documents without the lines that at least five of them share; the last of these keeps them.
+
+    Documents without an id come before all others.
+    """
+    rows = with_row_keys(spark, docs).withColumn("_row", F.coalesce("doc_id", F.col("_row") + FIRST_ID))
+    return dedup_lines(rows, id_col="_row").withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group that shares four fifths of its five-word shingles.
 
-    Of rows that repeat an id one stays.
+    One without an id stays only where no other of its group has one.
     """
-    found = cut_lineage(similar_texts(docs))
-    copies = small_side(found.where("doc_id != component_id").select("doc_id").distinct())
-    own = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = cut_lineage(found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
-    if not repeated.head(1):
-        return own
-    again = own.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return own.join(repeated, "doc_id", "left_anti").select(docs.columns).union(again.select(docs.columns))
+    rows = with_row_keys(spark, docs)
+    groups = similar_texts(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(small_side(first.select("first._row")), "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it, which can be never."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(small_side(taken), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
+    rows = with_row_keys(spark, docs)
+    taken = mix_sources(rows, key_col="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return rows.join(small_side(taken), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,6 +113,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    key_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -120,9 +121,12 @@ def mix_sources(
     its source), ``rate`` and ``copies``, at most ``cap``.  A null source is a source; a
     null text has no words.  A document without words is taken once.  Rows that
     repeat are mixed like any other.  The same rows give the same copies.
+    ``key_col``, a number of its own for each row, comes back with the result and
+    tells rows without an id or with a repeated one apart.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size")))
+    key = [key_col] if key_col else []
+    sized = cut_lineage(docs.select(*key, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size")))
     sizes = cut_lineage(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
     targets = source_targets(sizes, cycle, cap)
     tilts = solve_tilts(sizes, targets, cap)
@@ -130,13 +134,13 @@ def mix_sources(
     known = tilts.join(groups, tilts["source"].eqNullSafe(groups["source"])).select(tilts["source"].alias("_source"), "source_size", "target", "mean", "t", "groups")
     _, rate = tilted(F.col("t"), F.col("size"), F.col("mean"), cap)
     rated = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+        *key, "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, rate).otherwise(1.0).alias("rate"),
-        F.pmod(F.xxhash64("doc_id"), F.col("groups")).alias("part"),
+        F.pmod(F.xxhash64(F.coalesce("doc_id", *key)), F.col("groups")).alias("part"),
     )
 
     def take(group: pd.DataFrame) -> pd.DataFrame:
-        order = np.lexsort((group["doc_id"].fillna(-1), -group["size"]))
+        order = np.lexsort((*[group[c] for c in key], group["doc_id"].fillna(-1), -group["size"]))
         group = group.iloc[order]
         return group.drop(columns="part").assign(copies=round_copies(group["rate"].to_numpy(), group["size"].to_numpy()))
 
