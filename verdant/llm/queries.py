@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.bpe import encode_texts
@@ -14,10 +14,13 @@ from verdant.llm.line_dedup import dedup_lines
 from verdant.llm.lm_scoring import score_texts
 from verdant.llm.mixing import mix_sources
 from verdant.llm.ngram_join import similar_texts
+from verdant.llm.packing import Limits, pack_examples
 from verdant.llm.quality_rules import judge_quality
+from verdant.llm.ranked_search import search
 from verdant.llm.secret_scan import find_secrets
 from verdant.llm.suffix_dedup import drop_repeats
 from verdant.llm.token_counts import count_tokens
+from verdant.llm.word_ids import with_token_ids
 from verdant.sources.tables import read_table
 
 
@@ -82,3 +85,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a language model of the corpus and under word frequencies."""
     return score_texts(read_table(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens; every token bears loss."""
+    docs = with_token_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_definition("word_bpe_49k.json"), end_id=1)
+    packed = pack_examples(docs, Limits(tokens=2048, segments=128, loss_tokens=2048))
+
+    def piece(p: Column) -> Column:
+        ids = F.substring("token_ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+        return F.struct(p["key"].alias("doc_id"), p["start"].alias("start"), p["length"].alias("length"), F.crc32(ids).alias("ids_crc32"), p["tokens"].alias("doc_tokens"), p["offset"].alias("offset"))
+
+    pieces = packed.select("sequence_id", F.inline(F.transform("pieces", piece)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, to see where a benchmark leaks into the corpus."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
