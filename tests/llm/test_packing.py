@@ -72,7 +72,7 @@ def test_an_empty_table_gives_no_sequence(spark):
 
 
 def test_token_ids_are_those_of_the_library(spark):
-    texts = [None, "", " \n", "One two  Two", "Käse é́   　漢字  it's 42 <|endoftext|> a\x1cb", "a" * 5000, "the cat " * 3000]
+    texts = [None, "", " \n", "One two  Two", "Käse é́   　漢字  it's 42 <|endoftext|> a\x1cb", "a" * 5000, "the cat " * 3000, "Ende... İstanbul, ΣΑΣ! Ångström; x2 don't, ?! naïve... ﬁn. ǅ a.b. Ñandú?,"]
     own = Tokenizer.from_str(DEFINITION)
     got = with_token_ids(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), DEFINITION, end_id=1)
     for r in got.collect():
