@@ -79,11 +79,14 @@ class Packer:
         """Let an example wait, cut where it exceeds a limit by itself; yields the sequences packed to make room."""
         start, end = 0, len(ids) // 4
         while start < end:
+            stop = Piece(key, ids, start, end, prompt).head(int(self.limits[0]), int(self.limits[2]))
+            piece, start = Piece(key, ids, start, stop, prompt), stop
+            if piece.end - piece.start == self.limits[0]:  # fills a sequence by itself
+                yield [piece]
+                continue
             if not self.free:
                 yield from self.pack()
-            stop = Piece(key, ids, start, end, prompt).head(int(self.limits[0]), int(self.limits[2]))
-            self.put(self.free.pop(), Piece(key, ids, start, stop, prompt))
-            start = stop
+            self.put(self.free.pop(), piece)
 
     def pack(self) -> Iterator[list[Piece]]:
         """Fill one sequence."""

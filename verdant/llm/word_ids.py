@@ -49,6 +49,12 @@ class WordEncoder:
         self.known.update((x, own) for x, own in ids.items() if len(x) <= LONGEST_KEPT)
         return [ids[x] if x in ids else self.known[x] for x in words]
 
+    def tails(self, marks: list[str]) -> list[bytes]:
+        """Packed ids of runs of marks, which repeat."""
+        distinct = list(set(marks))
+        ids = dict(zip(distinct, self.others(distinct), strict=True))
+        return [ids[x] for x in marks]
+
     def words(self, words: list[str]) -> list[bytes]:
         """Packed ids of distinct words: letters and the marks behind them apart, anything else by the whole library."""
         if len(self.known) > CACHE_WORDS:
@@ -66,10 +72,10 @@ class WordEncoder:
                     known[core] = ids
             if ids is not None:
                 out[i] = ids
-        marks = {x[len(core) :] for x, core in zip(words, cores, strict=True)}
-        tails = dict(zip(marks, self.others(list(marks)), strict=True))
         rest = [i for i, ids in enumerate(out) if not ids]
-        out = [ids + tails[x[len(core) :]] for ids, x, core in zip(out, words, cores, strict=True)]
+        marked = [i for i in plain if len(cores[i]) < len(words[i])]
+        for i, ids in zip(marked, self.tails([words[i][len(cores[i]) :] for i in marked]), strict=True):
+            out[i] += ids
         for i, ids in zip(rest, self.others([words[i] for i in rest]), strict=True):
             out[i] = ids
         return out
