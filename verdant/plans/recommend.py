@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.splits import TEST, TRAIN, VALIDATION, split_name
 from verdant.operators import factorization as als
+from verdant.operators.lookup import attach
 from verdant.operators.trials import best_trial, grid
 from verdant.operators.words import approx_distinct
 from verdant.session import cut_lineage, run_dir
@@ -64,6 +65,21 @@ def load_catalog_files_job(spark: SparkSession, path: str, output_dir: str, enco
     return src.load_catalog(src.read_catalog_files(spark, path, encoding), output_dir).valid
 
 
+def import_ratings_job(
+    spark: SparkSession, ratings_path: str, catalog_path: str, output_dir: str, ratings_encoding: str = "UTF-8", catalog_encoding: str = "UTF-8"
+) -> DataFrame:
+    """Import rating and catalogue files as one table of current ratings with titles.
+
+    Writes ``ratings`` and ``catalog`` (each with ``clean`` and ``quarantine``,
+    where rejected lines keep their whole text) and ``titled``, which is returned.
+    """
+    ratings = src.load_ratings(src.read_rating_files(spark, ratings_path, ratings_encoding), f"{output_dir}/ratings").valid
+    catalog = src.load_catalog(src.read_catalog_files(spark, catalog_path, catalog_encoding), f"{output_dir}/catalog").valid
+    titled = _with_titles(ratings, catalog).select("user_id", "item_id", "rating", "rated_at", "title")
+    titled.write.parquet(f"{output_dir}/titled")
+    return spark.read.parquet(f"{output_dir}/titled")
+
+
 def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rating rows as delivered, with the reason."""
     return src.load_ratings(read_table(spark, tables_dir, "ratings")).quarantine
@@ -72,10 +88,7 @@ def ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One title per item id; writes clean and quarantine tables."""
     out = run_dir(spark, "load_item_catalog")
-    raw = read_table(spark, tables_dir, "item_catalog").select(
-        F.col("item_id").cast("string").alias("raw_item_id"), "item_id", "title"
-    )
-    return src.load_catalog(raw, out).valid
+    return src.load_catalog(read_table(spark, tables_dir, "item_catalog").select("item_id", "title"), out).valid
 
 
 def profile(raw: DataFrame) -> DataFrame:
@@ -311,7 +324,7 @@ def tune_and_test(rated: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
-    return recs.join(catalog, "item_id", "left")
+    return attach(recs, catalog, "item_id")
 
 
 def recommend_items(model, catalog: DataFrame, user_id: int = USER, k: int = TOP_K) -> DataFrame:

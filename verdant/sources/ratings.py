@@ -2,9 +2,9 @@
 
 Ratings are delivered as tab-separated lines ``user, item, rating, time``
 (fields after the fourth are ignored); the catalogue as pipe-separated lines
-whose first two fields are the item id and its title.  Both readers take every
-field as text with an explicit schema, so a bad value is quarantined with a
-reason rather than silently turned into NULL or failing the job.
+whose first two fields are the item id and its title.  Both readers take whole
+lines of text in the files' own encoding, so a line with a bad value is
+quarantined as delivered, with a reason, and never fails the job.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from verdant.sources.pages import DECIMAL_PATTERN, INTEGER_PATTERN
+from verdant.sources.text import read_lines
 
 MAX_ID = 2147483647  # ids must fit a 32-bit signed integer for ALS
 #: UTC text of a timestamp, whatever the session's time zone.
@@ -28,29 +30,27 @@ class RatingsLoad(NamedTuple):
     quarantine: DataFrame
 
 
-def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated rating lines as ``user_id, item_id, rating, rated_at``.
+def read_rating_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Tab-separated rating lines as ``user_id, item_id, rating, rated_at`` and the whole ``line``.
 
-    Values are parsed leniently (unreadable ones become NULL and are then
-    quarantined by :func:`classify_ratings`).  Ratings may be decimal.  The time
+    Ids are whole numbers, ratings decimal numbers; any other text becomes NULL
+    and is then quarantined, with its line, by :func:`classify_ratings`.  The time
     is UTC text such as ``2026-03-08 02:30:00.5``, epoch seconds or empty.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["user", "item", "rating", "time"]])
-    text = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return text.select(
-        F.expr("try_cast(user AS bigint)").alias("user_id"),
-        F.expr("try_cast(item AS bigint)").alias("item_id"),
-        F.expr("try_cast(rating AS double)").alias("rating"),
+    fields = F.split("line", "\t")
+
+    def number(i: int, pattern: str, kind: str) -> Column:
+        return F.when(F.get(fields, F.lit(i)).rlike(pattern), F.get(fields, F.lit(i))).try_cast(kind)
+
+    rating, time = number(2, DECIMAL_PATTERN, "double"), F.get(fields, F.lit(3))
+    return read_lines(spark, path, encoding).select(
+        number(0, INTEGER_PATTERN, "bigint").alias("user_id"),
+        number(1, INTEGER_PATTERN, "bigint").alias("item_id"),
+        F.when(F.abs(rating) < float("inf"), rating).alias("rating"),
         F.coalesce(
-            F.when(F.col("time").rlike(r"^\d{5,12}$"), F.timestamp_seconds(F.expr("try_cast(time AS bigint)"))),
-            F.expr("try_cast(concat(time, '+00:00') AS timestamp)"),
+            F.timestamp_seconds(number(3, r"^-?\d{1,11}$", "bigint")), F.concat(time, F.lit("+00:00")).try_cast("timestamp")
         ).alias("rated_at"),
+        "line",
     )
 
 
@@ -68,7 +68,7 @@ def write_rating_files(ratings: DataFrame, path: str) -> None:
 
 
 def classify_ratings(raw: DataFrame) -> DataFrame:
-    """Raw ratings with ``reason``: NULL when the row is usable."""
+    """Raw ratings, with their ``line`` where there is one, and ``reason``: NULL when the row is usable."""
     def in_range(c: str):
         return F.col(c).isNotNull() & F.col(c).between(1, MAX_ID)
 
@@ -77,7 +77,8 @@ def classify_ratings(raw: DataFrame) -> DataFrame:
         F.when(~in_range("item_id"), F.lit("item_id missing or outside 1..2147483647")),
         F.when(F.col("rating").isNull(), F.lit("unreadable rating")),
     )
-    return raw.select("user_id", "item_id", "rating", "rated_at", reason.alias("reason"))
+    line = [c for c in raw.columns if c == "line"]
+    return raw.select("user_id", "item_id", "rating", "rated_at", *line, reason.alias("reason"))
 
 
 def current_ratings(valid_rows: DataFrame) -> DataFrame:
@@ -132,20 +133,13 @@ def load_ratings(raw: DataFrame, output_dir: str | None = None) -> RatingsLoad:
 
 
 def read_catalog_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Pipe-separated catalogue lines; only the id and title fields are read."""
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("title", T.StringType())])
-    return (
-        spark.read.schema(schema)
-        .option("sep", "|")
-        .option("quote", "\u0000")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(
-            F.col("item").alias("raw_item_id"),
-            F.expr("try_cast(item AS bigint)").alias("item_id"),
-            F.nullif(F.col("title"), F.lit("")).alias("title"),
-        )
+    """Pipe-separated catalogue lines as ``item_id, title`` and the whole ``line``; other fields are ignored."""
+    fields = F.split("line", r"\|")
+    item = F.get(fields, F.lit(0))
+    return read_lines(spark, path, encoding).select(
+        F.when(item.rlike(INTEGER_PATTERN), item).try_cast("bigint").alias("item_id"),
+        F.nullif(F.get(fields, F.lit(1)), F.lit("")).alias("title"),
+        "line",
     )
 
 
