@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from verdant.functions.splits import TEST, TRAIN, VALIDATION, split_name
 from verdant.operators import factorization as als
 from verdant.operators.lookup import attach
+from verdant.operators.similarity import most_similar_items
 from verdant.operators.trials import best_trial, grid
 from verdant.operators.words import approx_distinct
 from verdant.session import cut_lineage, run_dir
@@ -363,6 +364,63 @@ def recommend_users_all_items(spark: SparkSession, tables_dir: str, k: int = TOP
     return _with_titles(recs, _catalog(spark, tables_dir)).select("item_id", "rank", "user_id", "title", "score")
 
 
+LIKED = 4  # a test rating from here on counts as liked
+
+
+def ranking_quality(model: als.FactorModel, rated: DataFrame, k: int = TOP_K) -> DataFrame:
+    """How well each user's ``k`` best new items match what the user liked in the test split.
+
+    New items are those that the user rated in neither train nor validation.  One
+    row per user with a train rating and a liked item: ``items`` best first,
+    ``n_liked``, ``n_hits`` and ``ndcg``, the discounted gain of the hits divided
+    by that of a perfect list.
+    """
+    per_user = rated.groupBy("user_id").agg(
+        F.count_if(F.col("split") == TRAIN).alias("n_train"),
+        F.collect_set(F.when(F.col("split") != TEST, F.col("item_id"))).alias("excluded"),
+        F.collect_set(F.when((F.col("split") == TEST) & (F.col("rating") >= LIKED), F.col("item_id"))).alias("liked"),
+    )
+    users = cut_lineage(per_user.filter((F.col("n_train") > 0) & (F.size("liked") > 0)))
+    ranked = als.recommend_new_items(model, users, k).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("ranked"))
+    listed = users.join(ranked, "user_id", "left").select("user_id", "liked", F.coalesce("ranked.item_id", F.array().cast("array<int>")).alias("items"))
+
+    def gain(places):
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + 1 / F.log2(place + 1.0))
+
+    hits = F.filter(F.transform("items", lambda item, i: F.when(F.array_contains("liked", item), i + 1)), lambda place: place.isNotNull())
+    best = F.sequence(F.lit(1), F.least(F.lit(k), F.size("liked")))
+    return listed.select(
+        "user_id", "items", F.size("liked").cast("bigint").alias("n_liked"), F.size(hits).cast("bigint").alias("n_hits"), (gain(hits) / gain(best)).alias("ndcg")
+    )
+
+
+def ranking_quality_job(rated: DataFrame, model_dir: str, output_dir: str, k: int = TOP_K) -> DataFrame:
+    """Rank with a model that an earlier run saved.
+
+    Writes ``users``, which is returned, and ``summary`` with the number of users
+    and their mean ``ndcg``.
+    """
+    spark = rated.sparkSession
+    ranking_quality(als.load_model(spark, model_dir), rated, k).write.parquet(f"{output_dir}/users")
+    users = spark.read.parquet(f"{output_dir}/users")
+    users.agg(F.count(F.lit(1)).alias("n_users"), F.avg("ndcg").alias("mean_ndcg")).write.parquet(f"{output_dir}/summary")
+    return users
+
+
+def tuned_ranking_quality(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Tune and save a model, then rank with the saved one and compare with the test split."""
+    rated, out = _split_ratings(spark, tables_dir), run_dir(spark, "tuned_ranking")
+    tune_als(rated, out)
+    return ranking_quality_job(rated, f"{out}/model", f"{out}/quality", k)
+
+
+def similar_items(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """For every item the ``k`` items most alike in who rated them and how, with titles."""
+    alike = most_similar_items(_ratings(spark, tables_dir), k)
+    titles = _catalog(spark, tables_dir).withColumnRenamed("item_id", "similar_item_id")
+    return attach(alike, titles, "similar_item_id").select("item_id", "rank", "similar_item_id", "title", "similarity")
+
+
 # ------------------------------------------------------------ end-to-end jobs
 
 
