@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.splits import TEST, TRAIN, VALIDATION, split_name
+from verdant.functions.tokens import letter_words
 from verdant.operators import features as feat
-from verdant.operators import metrics, sgd, tree
+from verdant.operators import metrics, sgd, textmodel, tree
 from verdant.operators.trials import best_trial, grid
 from verdant.session import cut_lineage, run_dir
 from verdant.sources import pages as src
@@ -513,6 +514,34 @@ def classify_pages_logreg_job(spark: SparkSession, train_path: str, test_path: s
 
 
 
+# ------------------------------------------------------------- page texts
+
+
+def _page_words(raw: DataFrame, labelled: bool) -> DataFrame:
+    """Valid records with the words of title and body."""
+    ok = src.classify_records(raw, labelled).filter("reason IS NULL")
+    return ok.select("urlid", "url", *["label"] * labelled, letter_words(src.page_text(F.col("raw_boilerplate"))).alias("words"))
+
+
+def classify_page_texts(train: DataFrame, test: DataFrame, output_dir: str) -> DataFrame:
+    """Learn words' log odds from labelled raw records and label the others by their text.
+
+    Writes ``model`` (``word, log_odds``) and ``predictions``, which is returned.
+    """
+    spark = train.sparkSession
+    textmodel.fit(_page_words(train, True)).write.parquet(f"{output_dir}/model")
+    scored = textmodel.score(_page_words(test, False), spark.read.parquet(f"{output_dir}/model"))
+    labelled = scored.withColumn("prediction", F.when(F.col("log_odds") > 0, 1.0).otherwise(0.0))
+    labelled.select("*", class_name(F.col("prediction")).alias("class_name")).write.parquet(f"{output_dir}/predictions")
+    return spark.read.parquet(f"{output_dir}/predictions")
+
+
+def text_classify_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every unlabelled page by the words of its title and body."""
+    train, test = (read_table(spark, tables_dir, name) for name in ("page_train", "page_test"))
+    return classify_page_texts(train, test, run_dir(spark, "text_classify"))
+
+
 # -------------------------------------------------------- equivalent SQL
 # DuckDB statements over the tables registered as views under their names,
 # stating the same results independently; tests compare the queries with them.

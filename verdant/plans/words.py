@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators import words
+from verdant.operators.keywords import keywords
 from verdant.sources.tables import read_table
 from verdant.sources.text import read_text_folder, write_text_lines
 
@@ -38,6 +39,11 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.vocabulary_size_approx(_lines(spark, tables_dir).select("line"))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each text file apart from the rest."""
+    return keywords(_lines(spark, tables_dir).select("file_name", "line"), k)
+
+
 def batch_word_count_job(spark: SparkSession, input_dir: str, output_dir: str, overwrite: bool = False) -> DataFrame:
     """Count the words of every text file under ``input_dir``.
 
@@ -85,3 +91,16 @@ SELECT CAST(count(*) AS BIGINT) AS n_lines,
        CAST(count(*) FILTER (WHERE len(toks) = 0) AS BIGINT) AS n_blank_lines
 FROM l
 """
+
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(lower(line), '[\p{L}\p{Nd}]+')) AS word FROM text_lines),
+c AS (SELECT file_name, word, count(*) AS n_in_file FROM w GROUP BY ALL),
+d AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+s AS (
+  SELECT file_name, word, n_in_file, n_files,
+         round(n_in_file * ln((SELECT count(DISTINCT file_name) FROM text_lines) / n_files), 9) AS weight
+  FROM c JOIN d USING (word)
+), r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY weight DESC, word) AS rank FROM s WHERE weight > 0)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, CAST(n_in_file AS BIGINT) AS n_in_file, CAST(n_files AS BIGINT) AS n_files, weight
+FROM r WHERE rank <= 10
+"""

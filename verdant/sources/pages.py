@@ -95,6 +95,14 @@ class PageLoad(NamedTuple):
     quarantine: DataFrame
 
 
+def page_text(boilerplate: Column) -> Column:
+    """Title, a space and body of a page's quoted JSON text; NULL where it isn't a JSON object."""
+    json = F.replace(F.regexp_replace(boilerplate, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    fields = F.from_json(json, "title string, body string, _broken string", {"columnNameOfCorruptRecord": "_broken"})
+    text = F.concat_ws(" ", F.coalesce(fields["title"], F.lit("")), F.coalesce(fields["body"], F.lit("")))
+    return F.when(json.rlike(r"^\s*\{") & fields["_broken"].isNull(), text)
+
+
 def classify_records(raw: DataFrame, labelled: bool) -> DataFrame:
     """Cleaned columns, the raw fields, the raw line if it could not be split, and ``reason`` (NULL when valid)."""
     fields = raw_fields(labelled)
