@@ -112,7 +112,7 @@ def count_tokens(docs: DataFrame, definition: str, text_col: str = "text", table
     pieces = frequent_pieces(docs, text_col, table_size)
     local = tokenizer(definition)
     packed = [x.encode() for x in pieces]
-    tokens = np.array([len(x) for x in local.encode_batch_fast(pieces, add_special_tokens=False)], np.uint8)
+    tokens = np.array([len(x) for x in local.encode_batch_fast(pieces, add_special_tokens=False)], np.uint16)
     shared = docs.sparkSession.sparkContext.broadcast((definition, b"".join(packed), np.cumsum([len(x) for x in packed], dtype=np.int64), tokens))
     run_id = uuid.uuid4().hex
 
