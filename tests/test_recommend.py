@@ -80,9 +80,10 @@ def test_fit_is_as_good_as_another_als(planted):
     assert ours == pytest.approx(theirs, rel=0.1)
 
 
-def test_factors_too_many_to_broadcast_give_the_same_model(planted):
+def test_any_number_of_blocks_gives_the_same_model(planted, monkeypatch):
     small = als.fit(planted, 3, 3, 0.1)
-    large = als.fit(planted, 3, 3, 0.1, max_broadcast_rows=1)
+    monkeypatch.setattr(als.alsblocks, "BLOCK_RATINGS", 100)
+    large = als.fit(planted, 3, 3, 0.1)
     a, b = ({(r["kind"], r["id"]): r["features"] for r in als.factor_table(m).collect()} for m in (small, large))
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], abs=1e-4) for k in a)
@@ -205,7 +206,7 @@ def test_profile_approx_within_three_percent(spark, sf001):
     assert approx["n_ratings"] == exact["n_ratings"]
 
 
-def test_salted_layout_gives_the_same_factors(spark):
+def test_hot_users_and_items_get_the_same_factors(spark):
     import numpy as np
 
     rng = np.random.default_rng(5)
@@ -215,9 +216,6 @@ def test_salted_layout_gives_the_same_factors(spark):
     df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
     plain = als.fit_grid(df, [als.Setting(3, 0.1)], [4], hot_key_rows=10_000).model(0, 4)
     salted = als.fit_grid(df, [als.Setting(3, 0.1)], [4], hot_key_rows=20).model(0, 4)
-    lay = als.layout(df, "item_id", "user_id", 4, 20)
-    assert lay.salted
-    lay.unpersist()
     a = {r["id"]: r["features"] for r in plain.itemFactors.collect()}
     b = {r["id"]: r["features"] for r in salted.itemFactors.collect()}
     assert a.keys() == b.keys()
