@@ -25,6 +25,8 @@ from verdant.session import cut_lineage
 
 #: Documents rounded together; more are dealt into groups by a hash.
 GROUP_DOCS = 512
+#: Sources (about 100 bytes each) that are sent to every task; more are shuffled, each in SHARES parts.
+BROADCAST_SOURCES, SHARES = 200_000, 64
 STEPS = 60
 TOLERANCE = 1e-5
 
@@ -106,6 +108,15 @@ def round_copies(rates: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return copies
 
 
+def join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their ``source`` in ``sources``, no task getting all rows of a large one."""
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    if sources.count() <= BROADCAST_SOURCES:
+        return rows.join(F.broadcast(sources), same)
+    copies = sources.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return rows.withColumn("_own", F.pmod(F.xxhash64("doc_id", "size"), F.lit(SHARES))).join(copies, same & (F.col("_own") == F.col("_share")))
+
+
 def mix_sources(
     docs: DataFrame,
     cycle: Sequence[float] = (1, 2, 3),
@@ -133,7 +144,7 @@ def mix_sources(
     groups = sizes.groupBy("source").agg(F.ceil(F.sum("n") / GROUP_DOCS).alias("groups"))
     known = tilts.join(groups, tilts["source"].eqNullSafe(groups["source"])).select(tilts["source"].alias("_source"), "source_size", "target", "mean", "t", "groups")
     _, rate = tilted(F.col("t"), F.col("size"), F.col("mean"), cap)
-    rated = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).select(
+    rated = join_sources(sized, cut_lineage(known)).select(
         *key, "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, rate).otherwise(1.0).alias("rate"),
         F.pmod(F.xxhash64(F.coalesce("doc_id", *key)), F.col("groups")).alias("part"),
