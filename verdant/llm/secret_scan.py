@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -110,12 +111,16 @@ def find_secrets(docs: DataFrame, text_col: str = "text", margin: float = 20.0)
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def random_spans(text: str, known: list[Span]) -> list[Span]:
-        found = []
+        found, first = [], 0
+        ends = list(accumulate((b for *_, b in known), max))
         for m in LONG_RUN.finditer(text):
+            while first < len(known) and ends[first] <= m.start():  # behind this run and all later ones
+                first += 1
             classes = CLASSES[np.frombuffer(m[0].encode(), np.uint8)]
             ratios = shared.value[classes[:-1], classes[1:]]
             start = m.start()
-            for a, _, b in [*known, (m.end(), 0, m.end())]:  # the parts before, between and after known spans
+            touching = takewhile(lambda span: span[0] < m.end(), islice(known, first, None))
+            for a, _, b in [*touching, (m.end(), 0, m.end())]:  # the parts before, between and after known spans
                 end = min(a, m.end())
                 if end - start > 1 and ratios[start - m.start() : end - m.start() - 1].sum() >= margin:
                     found.append((start, 3, end))
