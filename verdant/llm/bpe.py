@@ -23,7 +23,8 @@ from verdant.llm.token_counts import UNICODE_SPACES, tokenizer
 from verdant.llm.texts import with_text_columns
 
 UNIT = re.compile(f"[^{UNICODE_SPACES}]+")
-CACHE_WORDS = 1_000_000
+#: Entries of each of a worker's two caches, at roughly 200 bytes each.
+CACHE_WORDS = 250_000
 LONGEST_KEPT = 64
 
 
