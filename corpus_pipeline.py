@@ -24,7 +24,7 @@ from verdant.sources.tables import read_table
 
 #: Rows of ids (about 50 bytes each) that are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
-#: Below all ids of documents: from here on rows without one are numbered.
+#: Below all ids of documents: from here on rows without one get numbers from their content.
 FIRST_ID = -(2**62)
 
 
@@ -51,9 +51,10 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that at least five of them share; the last of these keeps them.
 
-    Documents without an id come before all others.
+    Documents without an id come before all others; equal ones among them count as one.
     """
-    rows = with_row_keys(spark, docs).withColumn("_row", F.coalesce("doc_id", F.col("_row") + FIRST_ID))
+    content = F.pmod(F.xxhash64(*docs.columns), F.lit(-FIRST_ID))
+    rows = docs.withColumn("_row", F.coalesce("doc_id", content + FIRST_ID))
     return dedup_lines(rows, id_col="_row").withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
