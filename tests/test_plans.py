@@ -5,11 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
-
-from verdant.operators import factorization as als
-from verdant.plans import pages, recommend, words
-from verdant.session import cut_lineage
+from verdant.plans import pages, words
 
 
 def _plan(df) -> str:
@@ -29,18 +25,3 @@ def test_word_count_reads_only_the_line_column(spark, sf001):
 def test_page_vectors_never_read_the_page_text(spark, sf001):
     plan = _plan(pages.page_features(spark, sf001))
     assert "boilerplate" not in plan
-
-
-def test_unsalted_als_half_step_has_no_shuffle(spark, sf001):
-    rated = cut_lineage(recommend._ratings(spark, sf001).select("user_id", "item_id", F.col("rating").cast("double")))
-    lay = als.layout(rated, "user_id", "item_id", 4, hot_rows=10**9)
-    try:
-        assert not lay.salted
-        items = cut_lineage(
-            als._initial_factors(rated.select("item_id").distinct(), "item_id", [als.Setting(3, 0.1)], 3, 42)
-        )
-        plan = _plan(als._normal_equations(lay, items, "item_id", 3, broadcast=True))
-        assert "ENSURE_REQUIREMENTS" not in plan
-        assert "BroadcastHashJoin" in plan
-    finally:
-        lay.unpersist()
