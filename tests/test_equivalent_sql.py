@@ -20,6 +20,7 @@ CASES = {
     "word_count_lines": (words.word_count_lines, words.WORD_TOTAL_LINES_SQL),
     "text_profile": (words.text_profile, words.CORPUS_PROFILE_SQL),
     "file_keywords": (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    "find_phrases": (words.find_phrases, words.FIXED_PHRASES_SQL),
     "load_page_train": (pages.load_page_train, pages.CLEAN_PAGE_TRAIN_SQL),
     "load_page_test": (pages.load_page_test, pages.CLEAN_PAGE_TEST_SQL),
     "page_record_counts": (pages.page_record_counts, pages.PAGE_RECORD_COUNTS_SQL),

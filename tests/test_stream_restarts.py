@@ -142,3 +142,22 @@ def test_a_spool_is_read_on_after_a_stop(spark, scratch):
     add("h:2/b.log", "1780000102 größer  \n" * 2)
     expected += Counter({("h:1", "not yet whole", 1780000100.5): 1, ("h:1", "", 1780000101.0): 1, ("h:2", "größer  ", 1780000102.0): 2})
     assert run() == expected == run()
+
+
+def test_lines_delivered_again_are_stored_once(spark, scratch):
+    rows = [(i, at(40 * i), at(i % 7), "h:1" if i % 2 else "H:1", ["x", "X", "", " ", None][i % 5]) for i in range(200)]  # made-up deliveries
+    spark.createDataFrame(rows, landings.LANDING_SCHEMA).repartition(4, "landing_id").write.parquet(f"{scratch}/in")
+
+    def run():
+        landings.run_unique_lines(landings.landing_lines(spark, f"{scratch}/in"), f"{scratch}/sink", f"{scratch}/ck", NOW).awaitTermination()
+        found = landings.unique_lines(spark, f"{scratch}/sink").selectExpr("source", "unix_seconds(received_at)", "line", "unix_seconds(first_landed_at)", "n_deliveries")
+        return {tuple(r[:3]): tuple(r[3:]) for r in found.collect()}
+
+    want = {}
+    for _, landed, received, source, line in rows:
+        key = (source, int(received.timestamp()), line)
+        first, n = want.get(key, (int(landed.timestamp()), 0))
+        want[key] = (min(first, int(landed.timestamp())), n + 1)
+    assert run() == want
+    forget_last_commit(f"{scratch}/ck")
+    assert run() == want

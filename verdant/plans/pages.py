@@ -19,6 +19,7 @@ from verdant.functions.splits import TEST, TRAIN, VALIDATION, split_name
 from verdant.functions.tokens import letter_words
 from verdant.operators import features as feat
 from verdant.operators import metrics, sgd, textmodel, tree
+from verdant.operators.drift import field_drift
 from verdant.operators.trials import best_trial, grid
 from verdant.session import cut_lineage, run_dir
 from verdant.sources import pages as src
@@ -127,6 +128,19 @@ def page_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _delivered_values(raw: DataFrame, labelled: bool) -> DataFrame:
+    """Category and numeric fields of the valid records, NULL where they were delivered as missing."""
+    valid = src.classify_records(raw, labelled).where("reason IS NULL")
+    return valid.select(*[F.when(F.translate(f"raw_{c}", '"', "") != src.MISSING, F.col(c)).alias(c) for c in ["category", *src.NUMERIC_FIELDS]])
+
+
+def page_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each field of the pages to score has moved away from the labelled pages."""
+    labelled, to_score = (_delivered_values(read_table(spark, tables_dir, t), known) for t, known in (("page_train", True), ("page_test", False)))
+    drift = field_drift(labelled, to_score, list(src.NUMERIC_FIELDS), ["category"])
+    return drift.withColumnsRenamed({"missing_left": "missing_train", "missing_right": "missing_test"})
+
+
 def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected page records of both inputs: identifying raw fields and the reason."""
 

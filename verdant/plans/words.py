@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators import words
 from verdant.operators.keywords import keywords
+from verdant.operators.phrases import phrases
 from verdant.sources.tables import read_table
 from verdant.sources.text import read_text_folder, write_text_lines
 
@@ -44,6 +45,11 @@ def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return keywords(_lines(spark, tables_dir).select("file_name", "line"), k)
 
 
+def find_phrases(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Word pairs that stand together far more often than chance, to count them as fixed phrases."""
+    return phrases(_lines(spark, tables_dir).select("line"), min_count)
+
+
 def batch_word_count_job(spark: SparkSession, input_dir: str, output_dir: str, overwrite: bool = False) -> DataFrame:
     """Count the words of every text file under ``input_dir``.
 
@@ -104,3 +110,22 @@ s AS (
 SELECT file_name, CAST(rank AS INTEGER) AS rank, word, CAST(n_in_file AS BIGINT) AS n_in_file, CAST(n_files AS BIGINT) AS n_files, weight
 FROM r WHERE rank <= 10
 """
+
+FIXED_PHRASES_SQL = r"""
+WITH l AS (SELECT regexp_extract_all(lower(line), '[\p{L}\p{Nd}]+') AS w FROM text_lines),
+p AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM l WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, count(*) AS o FROM p GROUP BY ALL),
+t AS (
+  SELECT *, sum(o) OVER (PARTITION BY first_word) AS r, sum(o) OVER (PARTITION BY second_word) AS s, sum(o) OVER () AS n FROM c
+), g AS (
+  SELECT *, 2 * (
+    o * ln(o * n / (r * s))
+    + CASE WHEN r > o THEN (r - o) * ln((r - o) * n / (r * (n - s))) ELSE 0 END
+    + CASE WHEN s > o THEN (s - o) * ln((s - o) * n / ((n - r) * s)) ELSE 0 END
+    + CASE WHEN n - r - s + o > 0 THEN (n - r - s + o) * ln((n - r - s + o) * n / ((n - r) * (n - s))) ELSE 0 END
+  ) AS score
+  FROM (SELECT first_word, second_word, o::DOUBLE AS o, r::DOUBLE AS r, s::DOUBLE AS s, n::DOUBLE AS n FROM t WHERE o >= 5 AND o * n > r * s)
+)
+SELECT first_word, second_word, CAST(o AS BIGINT) AS n_together, CAST(r AS BIGINT) AS n_first, CAST(s AS BIGINT) AS n_second, score
+FROM g WHERE score >= 10.83
+"""

@@ -1,4 +1,4 @@
-"""How lines reach the stream job: rows too late for their windows, and collectors that fell silent.
+"""How lines reach the stream job: rows too late for their windows, silent collectors, lines delivered again.
 
 A landing stream has the columns ``landed_at`` (the job's clock), ``received_at``
 (the collector's clock), ``source`` and ``line``.  Each job reduces every
@@ -130,3 +130,28 @@ def source_outages(spark: SparkSession, sink_path: str, gap_seconds: float = GAP
     keys = ["source", "silent_from", "silent_until"]
     counts = held.groupBy(*keys).agg(F.sum("n").alias("n_held"))
     return silences.join(counts, keys, "left").select(*keys, F.coalesce("n_held", F.lit(0)).cast("long").alias("n_held"))
+
+
+# ----------------------------------------------------------- unique lines
+
+LINE_KEYS = ["source", "received_at", "line"]
+
+
+def run_unique_lines(landings: DataFrame, sink_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each batch's lines once, with their first landing and number of deliveries."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.groupBy(*LINE_KEYS).agg(F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("n_deliveries"))
+        lines.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+
+    return start_batches(landings.select("landed_at", *LINE_KEYS), write_batch, checkpoint_path, trigger)
+
+
+def unique_lines(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Every received line once, however often and however far apart it was delivered.
+
+    Deliveries are the same line when source, time of receipt and text are equal.  No
+    state has to be kept for lines that may come again: batches meet when they are read.
+    """
+    stored = spark.read.parquet(sink_path)
+    return stored.groupBy(*LINE_KEYS).agg(F.min("first_landed_at").alias("first_landed_at"), F.sum("n_deliveries").alias("n_deliveries"))
