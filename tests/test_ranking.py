@@ -69,3 +69,22 @@ def test_similar_items_match_all_pairs(rated, monkeypatch, own_pairs):
                 found.append((-round(cosine, 9), j))
         expected += [(i, rank, j, -s) for rank, (s, j) in enumerate(sorted(found)[:10], 1)]
     assert sorted(map(tuple, similarity.most_similar_items(rated).collect())) == sorted(expected)
+
+
+def test_new_users_are_served_as_brute_force_does(spark):
+    r = np.random.default_rng(8)
+    items = {i: r.standard_normal(3).astype(np.float32) for i in range(1, 30)}
+    factors = spark.createDataFrame([(i, x.tolist()) for i, x in items.items()], "id int, features array<float>")
+    model = als.FactorModel(3, factors.limit(0), factors)
+    own = {1: {2: 5.0, 9: 1.0, 99: 4.0}, 2: {7: 3.0}, 3: {99: 5.0}, 4: {i: float(i % 5 + 1) for i in range(1, 27)}}  # item 99 is unknown
+    ratings = spark.createDataFrame([(u, i, x) for u, rows in own.items() for i, x in rows.items()], "user_id int, item_id int, rating double")
+    got = defaultdict(list)
+    for row in recommend.new_user_items(model, ratings, k=5).orderBy("user_id", "rank").collect():
+        got[row.user_id].append((row.item_id, pytest.approx(row.score)))
+    assert set(got) == {1, 2, 4} and len(got[4]) == 3
+    for u, found in got.items():
+        known = [i for i in own[u] if i in items]
+        v, y = np.array([items[i] for i in known], float), np.array([own[u][i] for i in known])
+        factor = np.linalg.solve(v.T @ v + 0.1 * len(known) * np.eye(3), v.T @ y)
+        best = sorted(((float(x @ factor), i) for i, x in items.items() if i not in own[u]), key=lambda p: (-p[0], p[1]))[:5]
+        assert [(i, s) for s, i in best] == found

@@ -414,6 +414,24 @@ def tuned_ranking_quality(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return ranking_quality_job(rated, f"{out}/model", f"{out}/quality", k)
 
 
+def new_user_items(model: als.FactorModel, ratings: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best unrated items of users who joined after the model was fitted, from their first ratings."""
+    users = cut_lineage(als.fold_in_users(model, ratings, LAMBDA))
+    own = ratings.groupBy("user_id").agg(F.collect_list("item_id").alias("excluded"))
+    return als.recommend_new_items(als.FactorModel(model.rank, users, model.itemFactors), own, k)
+
+
+def recommend_new_users(spark: SparkSession, tables_dir: str, fit_time: dt.datetime = BASELINE_CUTOFF, k: int = TOP_K) -> DataFrame:
+    """Fit and save a model of the ratings before ``fit_time``; serve later users with the saved one, without another fit."""
+    rated, path = cut_lineage(_ratings(spark, tables_dir)), f"{run_dir(spark, 'new_users')}/model"
+    is_old = F.col("rated_at").isNull() | (F.col("rated_at") < F.lit(fit_time))
+    model, _ = _fit(rated.where(is_old))
+    als.save_model(model, path)
+    new = rated.join(rated.where(is_old).select("user_id").distinct(), "user_id", "left_anti")
+    found = new_user_items(als.load_model(spark, path), new, k)
+    return _with_titles(found, _catalog(spark, tables_dir)).select("user_id", "rank", "item_id", "title", "score")
+
+
 def similar_items(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """For every item the ``k`` items most alike in who rated them and how, with titles."""
     alike = most_similar_items(_ratings(spark, tables_dir), k)
