@@ -89,6 +89,13 @@ def test_any_number_of_blocks_gives_the_same_model(planted, monkeypatch):
     assert all(a[k] == pytest.approx(b[k], abs=1e-4) for k in a)
 
 
+def test_each_block_of_ratings_has_a_task_of_its_own(planted):
+    nobody = {c: planted.select(c).limit(0) for c in ("user_id", "item_id")}
+    blocks = als.alsblocks.block_ratings(planted, "user_id", "item_id", nobody, 8)
+    assert sorted(tuple(r) for r in blocks.select("block", F.spark_partition_id()).collect()) == [(b, b) for b in range(8)]
+    blocks.unpersist()
+
+
 def test_tuned_model_is_refitted_and_saved(spark, planted, scratch):
     rated = planted.withColumn("split", F.when(F.col("split") == "train", "train").otherwise("validation"))
     trials, best, model = recommend.tune_als(rated, f"{scratch}/tuned", [2, 3], [2, 4], [0.1])
