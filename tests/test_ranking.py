@@ -71,6 +71,15 @@ def test_similar_items_match_all_pairs(rated, monkeypatch, own_pairs):
     assert sorted(map(tuple, similarity.most_similar_items(rated).collect())) == sorted(expected)
 
 
+def test_more_pairs_of_items_get_more_tasks(rated, monkeypatch):
+    usual = similarity.most_similar_items(rated)
+    monkeypatch.setattr(similarity, "TASK_PAIRS", 50)
+    spread = similarity.most_similar_items(rated)
+    pairs = sum(r["count"] * (r["count"] - 1) // 2 for r in rated.groupBy("user_id").count().collect())
+    assert spread.rdd.getNumPartitions() == pairs // 50
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, usual.collect()))
+
+
 def test_new_users_are_served_as_brute_force_does(spark):
     r = np.random.default_rng(8)
     items = {i: r.standard_normal(3).astype(np.float32) for i in range(1, 30)}

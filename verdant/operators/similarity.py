@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 USER_PAIRS = 4_000_000
 #: Pairs that a task holds before it adds up their products.
 HELD_PAIRS = 4_000_000
+#: Pairs of all users' lists for each task, about: longer tables get more tasks, not larger ones.
+TASK_PAIRS = 4_000_000
 
 
 def pair_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,14 +69,16 @@ def most_similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
     # Items lead to more pairs than rows: spread users, and the parts of one user, over all tasks.
     dealt = lists.where(n > 1).select("user_id", F.col("own.item_id").alias("items"), F.col("own.rating").alias("ratings"), parts.alias("parts"))
     dealt = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    spread = dealt.repartition(ratings.sparkSession.sparkContext.defaultParallelism * 2, "user_id", "part")
+    pairs = ratings.groupBy("user_id").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    n_tasks = max(ratings.sparkSession.sparkContext.defaultParallelism * 2, int(pairs // TASK_PAIRS))
+    spread = dealt.repartition(n_tasks, "user_id", "part")
     products = spread.select("items", "ratings", "part", "parts").mapInArrow(pair_products, "a int, b int, dot double")
-    dots = products.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
+    dots = products.repartition(n_tasks, "a", "b").groupBy("a", "b").agg(F.sum("dot").alias("dot"))
 
     norms = ratings.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"))
-    both = dots.join(norms.toDF("a", "of_a"), "a").join(norms.toDF("b", "of_b"), "b").where("of_a > 0 AND of_b > 0")
+    both = dots.repartition(n_tasks, "a").join(norms.toDF("a", "of_a"), "a").repartition(n_tasks, "b").join(norms.toDF("b", "of_b"), "b").where("of_a > 0 AND of_b > 0")
     cosine = both.select("a", "b", F.round(F.least(F.col("dot") / F.sqrt(F.col("of_a") * F.col("of_b")), F.lit(1.0)), 9).alias("similarity"))
     sides = F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("similar_item_id")), F.struct(F.col("b").alias("item_id"), F.col("a").alias("similar_item_id")))
-    directed = cosine.select(F.inline(sides), "similarity")
+    directed = cosine.select(F.inline(sides), "similarity").repartition(n_tasks, "item_id")
     order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_item_id")
     return directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "similar_item_id", "similarity")
