@@ -96,6 +96,25 @@ def test_each_block_of_ratings_has_a_task_of_its_own(planted):
     blocks.unpersist()
 
 
+def test_blocks_send_single_precision_factors_and_keep_results_only_on_demand(planted):
+    nobody = {c: planted.select(c).limit(0) for c in ("user_id", "item_id")}
+    blocks = [als.alsblocks.block_ratings(planted, a, b, nobody, 2) for a, b in (("user_id", "item_id"), ("item_id", "user_id"))]
+    solver = als.alsblocks.Solver([als.Setting(3, 0.1)], 42)
+    sent = als.alsblocks.half_step(als.alsblocks.first_messages(blocks[0], solver), blocks[1], solver, 2, keep=False).collect()
+    assert {r["block"] for r in sent} == {0, 1}
+    assert all(len(r["payload"]) == 3 * len(r["ids"]) for r in sent)
+    for b in blocks:
+        b.unpersist()
+
+
+def test_equations_solved_in_small_groups_give_the_same_model(planted, monkeypatch):
+    whole = als.fit(planted, 3, 3, 0.1)
+    monkeypatch.setattr(als.alsblocks, "SOLVED_RATINGS", 7)
+    parts = als.fit(planted, 3, 3, 0.1)
+    a, b = ({(r["kind"], r["id"]): r["features"] for r in als.factor_table(m).collect()} for m in (whole, parts))
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-5) for k in a)
+
+
 def test_tuned_model_is_refitted_and_saved(spark, planted, scratch):
     rated = planted.withColumn("split", F.when(F.col("split") == "train", "train").otherwise("validation"))
     trials, best, model = recommend.tune_als(rated, f"{scratch}/tuned", [2, 3], [2, 4], [0.1])
