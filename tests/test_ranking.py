@@ -97,3 +97,18 @@ def test_new_users_are_served_as_brute_force_does(spark):
         factor = np.linalg.solve(v.T @ v + 0.1 * len(known) * np.eye(3), v.T @ y)
         best = sorted(((float(x @ factor), i) for i, x in items.items() if i not in own[u]), key=lambda p: (-p[0], p[1]))[:5]
         assert [(i, s) for s, i in best] == found
+
+
+def test_partners_out_of_reach_are_not_scored_and_none_of_the_best_is_lost():
+    rng = np.random.default_rng(5)
+    f, partners = rng.normal(size=(3000, 3)), rng.normal(size=(2000, 3)).round(1)
+    f[0], need = 0.0, rng.integers(1, 12, 3000)
+    scored, seen = 0, []
+    for rows, among in als._contenders(f, partners, need):
+        scores = f[rows] @ partners.T
+        last = np.take_along_axis(-np.sort(-scores, axis=1), need[rows, None] - 1, axis=1)
+        assert set(np.nonzero((scores >= last).any(axis=0))[0]) <= set(among)
+        scored += len(rows) * len(among)
+        seen += rows.tolist()
+    assert sorted(seen) == list(range(3000))
+    assert scored < 0.2 * len(f) * len(partners)
