@@ -107,6 +107,15 @@ def test_blocks_send_single_precision_factors_and_keep_results_only_on_demand(pl
         b.unpersist()
 
 
+def test_one_row_takes_all_sums_for_a_block(spark):
+    rated = spark.range(600).select((F.col("id") % 60).cast("int").alias("user_id"), (F.col("id") / 60).cast("int").alias("item_id"), F.lit(3.0).alias("rating"))
+    hot = {"user_id": rated.select("user_id").limit(0), "item_id": rated.select("item_id").distinct()}
+    blocks = als.alsblocks.block_ratings(rated, "user_id", "item_id", hot, 2)
+    sent = als.alsblocks.first_messages(blocks, als.alsblocks.Solver([als.Setting(3, 0.1)], 42)).where("sums").collect()
+    blocks.unpersist()
+    assert len(sent) <= 4 and sum(len(r["ids"]) // 4 for r in sent) == 20
+
+
 def test_equations_solved_in_small_groups_give_the_same_model(planted, monkeypatch):
     whole = als.fit(planted, 3, 3, 0.1)
     monkeypatch.setattr(als.alsblocks, "SOLVED_RATINGS", 7)
