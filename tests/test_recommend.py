@@ -107,6 +107,27 @@ def test_blocks_send_single_precision_factors_and_keep_results_only_on_demand(pl
         b.unpersist()
 
 
+def test_a_popular_items_ratings_travel_as_sums(spark):
+    rated = spark.range(2000).select(F.col("id").cast("int").alias("user_id"), F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id") % 90).cast("int").alias("item_id"), F.lit(3.0).alias("rating"))
+    settings = [als.Setting(3, 0.1)]
+    popular = rated.groupBy("item_id").count().where(F.col("count") > als.alsblocks.hot_from(2000, settings, 2)).select("item_id")
+
+    def sent(items) -> int:
+        blocks = als.alsblocks.block_ratings(rated, "user_id", "item_id", {"user_id": rated.select("user_id").limit(0), "item_id": items}, 2)
+        messages = als.alsblocks.first_messages(blocks, als.alsblocks.Solver(settings, 42)).collect()
+        blocks.unpersist()
+        return sum(len(r["ids"]) + len(r["payload"]) for r in messages)
+
+    assert sent(popular) < sent(popular.limit(0)) / 2
+
+
+def test_blocks_grow_before_they_multiply():
+    one, grid = [als.Setting(5, 0.1)], [als.Setting(11, reg / 10) for reg in range(9)]
+    assert als.alsblocks.block_count(3_000_000, one, 12) == als.alsblocks.block_count(40_000_000, one, 12) == 12
+    assert als.alsblocks.block_count(180_000_000, one, 12) == 45
+    assert als.alsblocks.block_count(180_000_000, grid, 12) > 170
+
+
 def test_one_row_takes_all_sums_for_a_block(spark):
     rated = spark.range(600).select((F.col("id") % 60).cast("int").alias("user_id"), (F.col("id") / 60).cast("int").alias("item_id"), F.lit(3.0).alias("rating"))
     hot = {"user_id": rated.select("user_id").limit(0), "item_id": rated.select("item_id").distinct()}
