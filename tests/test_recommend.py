@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from verdant.operators import alsblocks
 from verdant.operators import factorization as als
 from verdant.operators.metrics import rmse_summary
 from verdant.plans import recommend
@@ -145,6 +146,21 @@ def test_equations_solved_in_small_groups_give_the_same_model(planted, monkeypat
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-5) for k in a)
 
 
+def test_ids_with_few_ratings_take_one_unknown_a_rating():
+    solver = alsblocks.Solver([als.Setting(3, 0.1), als.Setting(6, 0.01)], 1)
+    r = np.random.default_rng(3)
+    group, at, rating = np.repeat(np.arange(9), [1, 1, 2, 2, 3, 4, 5, 5, 5]), r.integers(0, 12, 28), r.integers(1, 6, 28).astype(float)
+    factors = solver.initial(np.arange(12, dtype=np.int32))
+    got = solver.solve_short(group, factors, at, rating)
+    assert got.shape == (9, 2, 6)
+    for s, own in enumerate(solver.settings):
+        for g in range(9):
+            f = factors[at[group == g], s, : own.rank].astype(float)
+            want = np.linalg.solve(f.T @ f + own.reg * len(f) * np.eye(own.rank), f.T @ rating[group == g])
+            assert np.allclose(got[g, s, : own.rank], want, atol=1e-5)
+            assert not got[g, s, own.rank :].any()
+
+
 def test_tuned_model_is_refitted_and_saved(spark, planted, scratch):
     rated = planted.withColumn("split", F.when(F.col("split") == "train", "train").otherwise("validation"))
     trials, best, model = recommend.tune_als(rated, f"{scratch}/tuned", [2, 3], [2, 4], [0.1])
